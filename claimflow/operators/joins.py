@@ -1,0 +1,22 @@
+"""Join helpers that keep broadcasts bounded."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Dimension tables up to this many rows are broadcast to every task.
+DEFAULT_BROADCAST_ROWS = 200_000
+
+
+def broadcast_if_bounded(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Hint ``df`` for broadcast only after checking it holds at most ``max_rows`` rows.
+
+    The check is a bounded count (``limit(max_rows + 1)``).  A larger side is
+    returned unchanged, so Spark plans a shuffle join, where adaptive
+    execution can still split skewed partitions.
+    """
+    if max_rows <= 0:
+        return df
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
