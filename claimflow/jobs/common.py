@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimflow.operators import bronze, conform, marts
-from claimflow.schemas import CLAIMS, MEMBERS, PROVIDERS, SourceSpec
+from claimflow.schemas import CLAIMS, MEMBER_CLAIMS_SCHEMA, MEMBERS, PROVIDERS, SourceSpec
 from claimflow.sources.landed import read_landed_table, table_path
+from claimflow.sources.storage import stage
 
 
 def landed(spark: SparkSession, source_dir: str, spec: SourceSpec) -> DataFrame:
@@ -36,6 +37,11 @@ class Layers:
     def member_claims(self) -> DataFrame:
         return conform.member_claims(self.claims, self.members, self.providers)
 
+    def stored_member_claims(self) -> DataFrame:
+        """Silver written once to the scratch folder and read back, for jobs
+        that read it several times (as they would read the stored table)."""
+        return stage(self.claims.sparkSession, self.member_claims, MEMBER_CLAIMS_SCHEMA, "silver")
+
     @property
     def claim_quality_metrics(self) -> DataFrame:
         return marts.claim_quality_metrics(self.member_claims)

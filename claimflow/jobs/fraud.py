@@ -9,7 +9,8 @@ from claimflow.operators import fraud
 
 
 def _mc(spark: SparkSession, source_dir: str) -> DataFrame:
-    return layers(spark, source_dir).member_claims
+    """Silver claims, materialised once: every rule reads them more than once."""
+    return layers(spark, source_dir).stored_member_claims()
 
 
 def fraud_duplicate_7d(spark: SparkSession, source_dir: str) -> DataFrame:

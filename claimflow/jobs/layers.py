@@ -83,8 +83,7 @@ def approx_monthly_distinct_members(spark: SparkSession, source_dir: str) -> Dat
 
 
 def gold_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
-    L = layers(spark, source_dir)
-    mc = L.member_claims
+    mc = layers(spark, source_dir).stored_member_claims()
     return marts.reconciliation(mc, marts.monthly_cost_by_plan_state(mc), marts.provider_specialty_summary(mc))
 
 
@@ -142,13 +141,12 @@ def specialty_leaderboard(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def portfolio_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
-    L = layers(spark, source_dir)
-    mc = L.member_claims
+    mc = layers(spark, source_dir).stored_member_claims()
     return reports.portfolio_kpis(marts.monthly_cost_by_plan_state(mc), marts.provider_specialty_summary(mc))
 
 
 def approx_top_providers(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.top_providers(layers(spark, source_dir).member_claims)
+    return reports.top_providers(layers(spark, source_dir).stored_member_claims())
 
 
 def approx_billed_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
