@@ -258,6 +258,30 @@ class Warehouse:
         self.pending.clear(GOLD)
         return months
 
+    # ------------------------------------------------------------ catch-up
+
+    def catch_up(self, landed: dict[str, DataFrame], days: list[dt.date] | None = None) -> list[dt.date]:
+        """Replay landed files one landing day at a time: load that day's member,
+        provider and claim files into bronze, refresh silver, refresh gold.
+
+        Each round rewrites only the months its files impact.  Landing days are
+        few (one per calendar day), so the list of days is read to the driver.
+        Returns the days applied.
+        """
+        if days is None:
+            found: set[dt.date] = set()
+            for df in landed.values():
+                found |= {r[0] for r in df.select(F.to_date("landed_at")).distinct().collect()}
+            days = sorted(found)
+        for day in days:
+            for spec in (MEMBERS, PROVIDERS, CLAIMS):
+                batch = landed[spec.name].filter(F.to_date("landed_at") == F.lit(day))
+                if not batch.isEmpty():
+                    self.load_bronze(spec, batch)
+            self.refresh_silver()
+            self.refresh_gold()
+        return days
+
     # ------------------------------------------------------- quality gates
 
     def gate(self, layer: str, mode: str | None = None) -> DataFrame:

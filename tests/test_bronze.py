@@ -65,6 +65,7 @@ def _rows(spark, data):
 
 
 def claim(cid, paid, batch, at, member="M1"):
+    """A made-up landed claim row for these tests."""
     return (cid, member, "P1", "2025-01-05", "A00", "11111", 100.0, paid, "PAID", batch, at)
 
 

@@ -11,7 +11,10 @@ D0 = dt.date(2025, 3, 1)
 
 
 def mc(spark, rows):
-    """Silver-shaped rows from (claim_id, member, provider, specialty, date, procedure, status, billed)."""
+    """Silver-shaped rows from (claim_id, member, provider, specialty, date, procedure, status, billed).
+
+    All claims in this module are made up for the tests.
+    """
     full = []
     for cid, member, provider, spec, day, proc, status, billed in rows:
         r = {f.name: None for f in MEMBER_CLAIMS_SCHEMA.fields}

@@ -40,3 +40,21 @@ def test_bronze_reload_is_a_no_op(spark, sf0001):
     wh.load_bronze(CLAIMS, batch["claims"])
     assert rows(wh.bronze(CLAIMS)) == first
     assert os.path.isdir(wh.path("bronze", "claims"))
+
+
+def test_catch_up_by_landing_day_equals_full_build(spark, sf0001):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    start = "2026-06-27 23:59:59"
+    wh = wh_jobs.build_until(spark, sf0001, start, "test-catch-up")
+    later = wh_jobs._window(spark, sf0001, start, None)
+    days = sorted({r[0] for r in later["claims"].select(F.to_date("landed_at")).distinct().collect()})[:3]
+    assert days and all(isinstance(d, dt.date) for d in days)
+    wh.catch_up(later, days)
+    until = f"{days[-1].isoformat()} 23:59:59"
+    full = wh_jobs.build_until(spark, sf0001, until, "test-catch-up-full")
+    assert rows(wh.monthly()) == rows(full.monthly())
+    assert rows(wh.member_claims()) == rows(full.member_claims())
+    assert wh.pending.current("gold") == []
