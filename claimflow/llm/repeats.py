@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimflow.llm.tables import stored, text_of
+from claimflow.llm.tables import own_columns, stored, text_of
 
 LENGTH = 200
 GRAM = 48
@@ -31,9 +31,9 @@ GRAM = 48
 BLOCK = 1 << 18
 PLACE_BITS = np.uint64(20)
 #: Bytes of segments whose transform is built at once.
-TRANSFORM_BYTES = 2 << 20
+TRANSFORM_BYTES = 1 << 18
 #: Anchors with more different segments than this have their strings compared by digest, spread over all tasks.
-MOST_SEGMENTS = 4000
+MOST_SEGMENTS = 8000
 
 _random = np.random.default_rng(3)
 BYTE_VALUES = _random.integers(1, 1 << 63, 256, np.uint64)
@@ -182,7 +182,8 @@ def _by_digest(cut: DataFrame) -> DataFrame:
 
         return pa.array([packed(p) for p in places.to_pylist()], pa.binary())
 
-    strings = stored(cut.select("anchor", "digest", F.posexplode(digests("bytes")).alias("place", "string")), "repeats-strings")
+    strings = cut.select("anchor", "digest", digests("bytes").alias("each"))
+    strings = strings.select("anchor", "digest", F.posexplode("each").alias("place", "string"))
     twice = stored(strings.groupBy("string").count().where("count > 1").select("string"), "repeats-twice")
     places = strings.join(twice, "string").groupBy("anchor", "digest").agg(F.collect_set("place").alias("places"))
     return places.select("anchor", "digest", bits("places").alias("strings"))
@@ -212,7 +213,8 @@ def find_repeats(texts: DataFrame) -> DataFrame:
         return pa.array(cut, pa.list_(pa.binary()))
 
     key = F.unhex(F.md5("text")).alias("key")
-    every = stored(texts.select(key, F.explode(cut_up("text")).alias("s")).select("key", "s.*"), "repeats-segments")
+    every = texts.select(key, cut_up("text").alias("cut")).select("key", F.inline("cut"))
+    every = stored(every, "repeats-segments")
     copied = every.groupBy("anchor", "digest").agg(F.count("*").alias("n")).where("n > 1").select("anchor", "digest")
     varied = every.groupBy("anchor").agg(F.min("digest").alias("low"), F.max("digest").alias("high")).where("low <> high")
 
@@ -258,26 +260,34 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
         removed, spans, kept = [], [], []
         for text, at in zip(column, repeats):
             whole = np.frombuffer(text.as_py().encode(), np.uint8)
+            if not at.is_valid:
+                removed.append(0)
+                spans.append(0)
+                kept.append(whole.tobytes())
+                continue
+            start, n = (at.values.field(c).to_numpy() for c in ("start", "n"))
+            strings = at.values.field("strings")
+            full = strings.is_null().to_numpy(zero_copy_only=False)
             edges = np.zeros(len(whole) + 1, np.int32)
-            for r in at.as_py() or ():
-                flags = np.ones(r["n"], bool)
-                if r["strings"] is not None:
-                    flags = np.unpackbits(np.frombuffer(r["strings"], np.uint8), count=r["n"]).astype(bool)
-                starts = np.flatnonzero(flags) + r["start"]
+            np.add.at(edges, start[full], 1)
+            np.add.at(edges, start[full] + n[full] - 1 + LENGTH, -1)
+            for i in np.flatnonzero(~full):
+                flags = np.unpackbits(np.frombuffer(strings[i].as_py(), np.uint8), count=n[i])
+                starts = np.flatnonzero(flags) + start[i]
                 edges[starts] += 1
                 edges[starts + LENGTH] -= 1
             gone = np.cumsum(edges[:-1]) > 0
             removed.append(int(gone.sum()))
-            spans.append(int((gone & ~np.concatenate([[False], gone[:-1]])).sum()) if len(gone) else 0)
+            spans.append(int(gone[0]) + int((gone[1:] & ~gone[:-1]).sum()))
             kept.append(whole[~gone].tobytes())
         return pa.StructArray.from_arrays(
             [pa.array(removed, pa.int64()), pa.array(spans, pa.int64()), pa.array(kept, pa.binary())], ["n_removed", "n_spans", "kept"]
         )
 
-    joined = docs.join(found, F.unhex(F.md5(text)) == F.col("_key"), "left")
-    return joined.withColumn("_left", without(text, F.col("repeats"))).select(
-        *[docs[c] for c in docs.columns], F.octet_length(text).cast("long").alias("n_bytes"), "_left.*"
-    )
+    joined = docs.join(found, F.unhex(F.md5(text)) == found["_key"], "left")
+    left = joined.select(*own_columns(docs, "n_bytes", "n_removed", "n_spans", "kept"), text.alias("__text"), found["repeats"].alias("__repeats"))
+    left = left.withColumn("n_bytes", F.octet_length("__text").cast("long")).withColumn("__left", without("__text", "__repeats"))
+    return left.select("*", "__left.*").drop("__text", "__repeats", "__left")
 
 
 def repeat_report(docs: DataFrame) -> DataFrame:

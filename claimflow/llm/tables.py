@@ -33,3 +33,8 @@ def text_of(df: DataFrame, column: str = "text") -> Column:
 def let(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)`` with ``value`` computed once, also where ``use`` names it inside a lambda."""
     return F.get(F.transform(F.array(value), use), 0)
+
+
+def own_columns(df: DataFrame, *added: str) -> list[Column]:
+    """The columns of ``df`` but for those that a result replaces."""
+    return [df[f"`{c}`"] for c in df.columns if c not in added]
