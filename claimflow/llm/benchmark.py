@@ -145,7 +145,7 @@ def _with_leaks(docs: DataFrame, index: BenchmarkIndex) -> DataFrame:
         kind = pa.list_(pa.struct([("item_id", pa.int64()), ("first_word", pa.int32()), ("similarity", pa.float64())]))
         return pa.array([shipped.value.leaks(t.as_py()) for t in texts], kind)
 
-    return docs.withColumn("_leaks", leaks(text_of(docs)))
+    return docs.withColumn("__leaks", leaks(text_of(docs)))
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -156,7 +156,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """
     found = None
     for index in _passes(benchmark):
-        part = _with_leaks(docs.select("doc_id", "text"), index).select("doc_id", F.inline("_leaks"))
+        part = _with_leaks(docs.select("doc_id", "text"), index).select("doc_id", F.inline("__leaks"))
         found = part if found is None else found.union(part)
     return found
 
@@ -164,5 +164,5 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 def drop_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The rows of ``docs`` that hold no benchmark item."""
     for i, index in enumerate(_passes(benchmark)):
-        docs = _with_leaks(stored(docs, "decontaminated") if i else docs, index).where(F.size("_leaks") == 0).drop("_leaks")
+        docs = _with_leaks(stored(docs, "decontaminated") if i else docs, index).where(F.size("__leaks") == 0).drop("__leaks")
     return docs

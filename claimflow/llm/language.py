@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimflow.llm.tables import text_of
+from claimflow.llm.tables import own_columns, text_of
 
 DIMENSIONS = 1024
 ORDER = 3
@@ -133,8 +133,8 @@ def identify(docs: DataFrame) -> DataFrame:
     A null text and one without letters are ``und`` with score 0.
     """
     profiles = train_profiles(docs.select("doc_id", "lang", "text"))
-    found = docs.withColumn("_found", predict(text_of(docs), profiles))
-    return found.select(*docs.columns, F.col("_found.lang").alias("lang_pred"), F.col("_found.score").alias("score"))
+    found = docs.withColumn("__found", predict(text_of(docs), profiles))
+    return found.select(*own_columns(found, "lang_pred", "score", "__found"), F.col("__found.lang").alias("lang_pred"), F.col("__found.score").alias("score"))
 
 
 def language_report(docs: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimflow.llm.tables import SPACE, stored, text_of
+from claimflow.llm.tables import SPACE, own_columns, stored, text_of
 
 LOWEST_ID = -(1 << 63)
 LINES = "array<struct<pos:int,line:binary>>"
@@ -87,7 +87,7 @@ def drop_shared_lines(docs: DataFrame, least_chars: int = 40, least_docs: int =
     row = F.xxhash64("doc_id", "text").alias("row")
     cuts = docs.approxQuantile("doc_id", [i / batches for i in range(batches - 1, 0, -1)], 0.01)
     batch = sum((F.col("doc_id") <= cut).cast("int") for cut in cuts) if cuts else F.lit(0)
-    lines = docs.select(doc, row, F.explode(keyed(text)).alias("at")).select("doc_id", "row", "at.pos", "at.line", batch.alias("batch"))
+    lines = docs.select(doc, row, keyed(text).alias("keyed")).select("doc_id", "row", F.inline("keyed"), batch.alias("batch"))
     lines = stored(lines, "lines")
 
     index = LineRuns(least_docs)
@@ -107,12 +107,12 @@ def drop_shared_lines(docs: DataFrame, least_chars: int = 40, least_docs: int =
 
         return pa.array([kept(t.as_py(), p.as_py()) if p.is_valid else t.as_py() for t, p in zip(texts, places)], pa.string())
 
-    joined = docs.join(extra, (row == F.col("_row")) & (F.coalesce(docs["doc_id"], F.lit(LOWEST_ID)) == F.col("_doc")), "left")
+    joined = docs.join(extra, (F.xxhash64(docs["doc_id"], docs["text"]) == extra["_row"]) & (F.coalesce(docs["doc_id"], F.lit(LOWEST_ID)) == extra["_doc"]), "left")
     return joined.select(
-        *[docs[c] for c in docs.columns],
+        *own_columns(docs, "n_lines", "n_dropped", "kept_text"),
         (F.length(text) - F.length(F.replace(text, F.lit("\n"), F.lit(""))) + 1).cast("long").alias("n_lines"),
-        F.coalesce(F.size("_extra"), F.lit(0)).cast("long").alias("n_dropped"),
-        F.when(F.col("_extra").isNull(), text).otherwise(without(text, F.col("_extra"))).alias("kept_text"),
+        F.coalesce(F.size(extra["_extra"]), F.lit(0)).cast("long").alias("n_dropped"),
+        F.when(extra["_extra"].isNull(), text).otherwise(without(text, extra["_extra"])).alias("kept_text"),
     )
 
 

@@ -16,7 +16,7 @@ from re import _parser as regex_parser
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimflow.llm.tables import let, stored, text_of
+from claimflow.llm.tables import let, own_columns, stored, text_of
 
 
 @dataclass(frozen=True)
@@ -89,7 +89,7 @@ def build_index(texts: DataFrame, trigrams: list[str]) -> DataFrame:
     """Postings (trigram, digest) of the texts in column ``text``; equal texts share one posting."""
     terms = F.array(*map(F.lit, trigrams))
     held = let(F.lower("text"), lambda text: F.filter(terms, lambda t: F.contains(text, t)))
-    return texts.select(F.md5("text").alias("digest"), F.explode(held).alias("trigram")).distinct()
+    return texts.select(F.md5("text").alias("digest"), held.alias("held")).select("digest", F.explode("held").alias("trigram")).distinct()
 
 
 def candidates(index: DataFrame, queries: dict[str, list[frozenset[str]]]) -> DataFrame:
@@ -144,15 +144,14 @@ def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     trigrams = sorted({t for clauses in queries.values() for c in clauses for t in c})
     text = text_of(docs)
     found = stored(candidates(build_index(docs.select(text.alias("text")), trigrams), queries), "secret-candidates")
-    found = found.select(F.col("digest").alias("_digest"), F.col("kinds").alias("_kinds"))
-    joined = docs.join(found, F.md5(text) == F.col("_digest"), "left")
+    joined = docs.join(found, F.md5(text) == found["digest"], "left")
     spans = [
-        F.when(F.array_contains("_kinds", rule.kind), _spans(text, i, rule)).otherwise(F.array().cast(SPANS))
+        F.when(F.array_contains(found["kinds"], rule.kind), _spans(text, i, rule)).otherwise(F.array().cast(SPANS))
         if queries[rule.kind]
         else _spans(text, i, rule)
         for i, rule in enumerate(rules)
     ]
-    return joined.select(*[docs[c] for c in docs.columns], F.sort_array(F.concat(*spans)).alias("secrets"))
+    return joined.select(*own_columns(docs, "secrets"), F.sort_array(F.concat(*spans)).alias("secrets"))
 
 
 def secret_report(docs: DataFrame) -> DataFrame:
@@ -166,7 +165,7 @@ def secret_report(docs: DataFrame) -> DataFrame:
 
     found = find_secrets(docs.select("doc_id", "text")).select("doc_id", "secrets")
     base = F.filter("secrets", lambda s: s["kind"] < len(BASE_RULES))
-    counts = [
-        F.size(F.filter("secrets", lambda s, i=i: s["kind"] == i)).cast("long").alias(f"n_{r.kind}") for i, r in enumerate(BASE_RULES)
-    ]
+    kind = F.transform("secrets", lambda s: s["kind"])
+    counts = [F.size(F.array_remove(kind, i)) for i in range(len(BASE_RULES))]
+    counts = [(F.size(kind) - c).cast("long").alias(f"n_{r.kind}") for c, r in zip(counts, BASE_RULES)]
     return found.select("doc_id", *counts, F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("secrets")).alias("spans"))

@@ -177,5 +177,5 @@ def one_of_each(docs: DataFrame, shingle: int = 4, most_bits: int = 4) -> DataFr
     marked, grouped = _groups(docs, shingle, most_bits)
     grouped = stored(grouped.select("print", "root"), "simhash-components")
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row")).alias("first")
-    kept = marked.join(grouped, "print").groupBy("root").agg(first).select(F.col("first.row").alias("_row"))
-    return docs.withColumn("_row", F.xxhash64("doc_id", "text")).join(kept, "_row", "left_semi").dropDuplicates(["_row"]).drop("_row")
+    kept = marked.join(grouped, "print").groupBy("root").agg(first).select(F.col("first.row").alias("__row"))
+    return docs.withColumn("__row", F.xxhash64("doc_id", "text")).join(kept, "__row", "left_semi").dropDuplicates(["__row"]).drop("__row")
