@@ -15,13 +15,15 @@ from claimflow.llm.tables import stored, text_of
 
 def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents in which no language is found: those without any letter."""
-    return language.identify(docs).where(F.col("lang_pred") != language.UNKNOWN).select(docs.columns)
+    found = language.identify(docs.select("doc_id", "lang", "text", F.struct(*docs.columns).alias("row")))
+    return found.where(F.col("lang_pred") != language.UNKNOWN).select("row.*")
 
 
 def without_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take lines that many documents share out of all but one; every document stays."""
-    kept = lines.drop_shared_lines(docs).withColumn("text", F.col("kept_text")).withColumn("n_chars", F.length("text").cast("long"))
-    return kept.select(docs.columns)
+    kept = lines.drop_shared_lines(docs.select("doc_id", "text", F.struct(*docs.columns).alias("row")))
+    changed = {"text": F.col("kept_text"), "n_chars": F.length("kept_text").cast("long")}
+    return kept.select(*[changed.get(c, F.col("row")[c]).alias(c) for c in docs.columns])
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
