@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimflow.functions import iso_date, money_diff, month_start, title_words, upper_trim
-from claimflow.operators.joins import DEFAULT_BROADCAST_ROWS, broadcast_if_bounded
 from claimflow.schemas import CLAIMS_REJECTS_SCHEMA, MEMBER_CLAIMS_SCHEMA, columns_of
 
 HIGH_COST_PAID = 200.0
@@ -82,23 +81,18 @@ def member_claims(
     bronze_claims: DataFrame,
     bronze_members: DataFrame,
     bronze_providers: DataFrame,
-    broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
 ) -> DataFrame:
     """The silver ``member_claims`` table: one row per kept claim.
 
     Claims are left-joined to members and then providers on their exact ids,
-    so a claim with an unknown member or provider keeps NULL attributes.  Each
-    dimension is broadcast when its size is checked to be small; otherwise the
-    join shuffles and adaptive execution splits skewed keys (one laboratory
-    provider holds a tenth of all claims).
+    so a claim with an unknown member or provider keeps NULL attributes.
+    Adaptive execution broadcasts a dimension whose measured size is small, and
+    splits skewed keys otherwise (one laboratory provider holds a tenth of all
+    claims).
     """
     claims = clean_claims(bronze_claims)
-    members = broadcast_if_bounded(
-        clean_members(bronze_members).filter(F.col("member_id").isNotNull()), broadcast_rows
-    )
-    providers = broadcast_if_bounded(
-        clean_providers(bronze_providers).filter(F.col("provider_id").isNotNull()), broadcast_rows
-    )
+    members = clean_members(bronze_members).filter(F.col("member_id").isNotNull())
+    providers = clean_providers(bronze_providers).filter(F.col("provider_id").isNotNull())
     joined = claims.join(members, "member_id", "left").join(providers, "provider_id", "left")
     never = F.lit(NEVER).cast("timestamp")
     enriched = joined.select(

@@ -20,7 +20,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimflow.functions import div_half_up, mean_money, money, sum_money
-from claimflow.operators.joins import broadcast_if_bounded
 
 DEFAULT_SALT_BUCKETS = 16
 FEED_COLUMNS = [
@@ -107,12 +106,13 @@ def provider_volume(mc: DataFrame, buckets: int = DEFAULT_SALT_BUCKETS, threshol
 
 def _moments(df: DataFrame, group: str, value: str) -> DataFrame:
     """Per group: count, exact mean (decimal sum / count) and Spark's
-    numerically stable standard deviations."""
+    numerically stable standard deviations, which are 0 when all values are equal."""
+    equal = F.min(value) == F.max(value)
     return df.groupBy(group).agg(
         F.count(value).alias("_n"),
         (F.sum(money(F.col(value))) / F.count(value)).cast("double").alias("_mean"),
-        F.stddev_pop(value).alias("_sd_pop"),
-        F.stddev_samp(value).alias("_sd_samp"),
+        F.when(equal, 0.0).otherwise(F.stddev_pop(value)).alias("_sd_pop"),
+        F.when(equal & (F.count(value) > 1), 0.0).otherwise(F.stddev_samp(value)).alias("_sd_samp"),
     )
 
 
@@ -136,7 +136,7 @@ def amount_anomaly(mc: DataFrame, stats: DataFrame | None = None, sigma_guard: b
     skips such specialties instead.  NULL specialties never flag.
     """
     stats = stats if stats is not None else specialty_stats(mc)
-    stats = broadcast_if_bounded(stats.filter(F.col("provider_specialty").isNotNull()))
+    stats = stats.filter(F.col("provider_specialty").isNotNull())
     if sigma_guard:
         stats = stats.filter(F.col("specialty_stddev") > 0)
     joined = mc.select("claim_id", "provider_id", "provider_name", "provider_specialty", "service_date",
@@ -259,7 +259,7 @@ def feed_amount_anomaly(mc: DataFrame, limit: int | None = 50) -> DataFrame:
     """Claims billed above their specialty's mean plus three sample standard
     deviations (NULL specialty is a group; sigma must be positive); first
     ``limit`` by id."""
-    stats = broadcast_if_bounded(_moments(mc, "provider_specialty", "billed_amount"))
+    stats = _moments(mc, "provider_specialty", "billed_amount")
     joined = _null_safe_join(mc, stats, ["provider_specialty"])
     flagged = joined.filter(
         (F.col("_sd_samp") > 0) & (F.col("billed_amount") > F.col("_mean") + F.lit(3) * F.col("_sd_samp"))

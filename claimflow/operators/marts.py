@@ -90,12 +90,13 @@ def monthly_distinct_sketches(mc: DataFrame, lg_config_k: int = 12) -> DataFrame
     Sketches merge across months (``hll_union_agg``), so a refreshed month
     never forces a rescan of the others.  In their exact modes the sketches
     count small groups exactly; ``lg_config_k = 12`` keeps the relative error
-    near 1.6 % for large ones.
+    near 1.6 % for large ones.  Sketches skip empty strings, which are ids like
+    any other here, so every id gets a prefix.
     """
     return mc.groupBy("claim_month", "plan_id", "member_state").agg(
         F.count(F.lit(1)).alias("total_claims"),
-        F.hll_sketch_agg("member_id", lg_config_k).alias("member_sketch"),
-        F.hll_sketch_agg("provider_id", lg_config_k).alias("provider_sketch"),
+        F.hll_sketch_agg(F.concat(F.lit("#"), "member_id"), lg_config_k).alias("member_sketch"),
+        F.hll_sketch_agg(F.concat(F.lit("#"), "provider_id"), lg_config_k).alias("provider_sketch"),
     )
 
 

@@ -74,7 +74,7 @@ def billed_by_plan(monthly: DataFrame) -> DataFrame:
             "plan",
             F.col("_billed").cast("double").alias("billed"),
             F.when(F.col("_total") == 0, F.lit(0.0))
-            .otherwise((F.col("_billed") / F.col("_total")).cast("double"))
+            .otherwise(F.col("_billed").cast("double") / F.col("_total").cast("double"))
             .alias("share"),
         )
         .orderBy(F.desc("billed"), "plan")

@@ -2,8 +2,9 @@
 
 Layout (all Parquet):
 
-* ``bronze/<source>``  partitioned by ``key_bucket`` (a hash bucket of the
-  business key), so an upsert rewrites only the buckets its keys fall in;
+* ``bronze/<source>``: every landed row with its hash, only ever appended to,
+  so a load writes what its files hold; the current version of each key is
+  derived on reading, so files may come late, again or in any order;
 * ``silver/member_claims``, ``silver/claim_quality_metrics`` and the gold
   marts, partitioned by ``claim_month`` (NULL months included), so a refresh
   rewrites only impacted months;
@@ -11,10 +12,11 @@ Layout (all Parquet):
 * ``state/``: pending months and refresh intent (append-only logs);
 * ``quality/<layer>/<table>``: quality reports; ``runs``: the run log.
 
-Refresh order guarantees that a crash at any point loses nothing: impacted
-months are recorded before any table changes and cleared only after every
-table depending on them is written, and a silver refresh that did not finish
-is repeated from the same high-water mark.
+Impacted months are recorded before any table changes and cleared only after
+every table depending on them is written, and a silver refresh that did not
+finish is repeated from the same high-water mark.  A crash while a month's
+files are being swapped can leave that month incomplete; ``build_silver``
+restores it.
 """
 
 from __future__ import annotations
@@ -27,7 +29,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
 from claimflow.operators import bronze, conform, marts, quality, refresh
 from claimflow.plans.state import PendingMonths, RefreshIntent
@@ -45,19 +47,17 @@ from claimflow.schemas import (
 )
 from claimflow.sources.storage import in_values, read_table, replace_partitions, stage, write_table
 
-DEFAULT_KEY_BUCKETS = 64
 SILVER_METRICS = "silver_metrics"
 GOLD = "gold"
+LAYERS = ("bronze", "silver", "gold")
 
 
-class RefreshInterrupted(RuntimeError):
-    """Raised by a refresh asked to stop at a given step (for recovery drills)."""
+def _now() -> dt.datetime:
+    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
 
 
-def key_bucket(spec: SourceSpec, buckets: int) -> F.Column:
-    """Storage bucket of a bronze row: a hash of its key, or of its content when
-    the key is NULL (such rows are matched by content)."""
-    return F.pmod(F.xxhash64(F.coalesce(F.col(spec.key), F.col("record_hash"))), F.lit(buckets)).cast("int")
+class RefreshInterrupted(RuntimeError):
+    """Raised by a refresh asked to stop at a given step (for recovery drills)."""
 
 
 @dataclass
@@ -74,15 +74,18 @@ class StageRecord:
     errors: list[str] = field(default_factory=list)
     checks_failed: int = 0
 
+    def fail(self, err: Exception) -> None:
+        self.status = "failed"
+        self.error_count += 1
+        self.errors.append(f"{type(err).__name__}: {err}")
+
 
 class Warehouse:
     """A warehouse rooted at ``root`` (a shared file-system folder)."""
 
-    def __init__(self, spark: SparkSession, root: str, key_buckets: int = DEFAULT_KEY_BUCKETS,
-                 gate_mode: str = "warn"):
+    def __init__(self, spark: SparkSession, root: str, gate_mode: str = "warn"):
         self.spark = spark
         self.root = root
-        self.key_buckets = key_buckets
         self.gate_mode = gate_mode
         self.pending = PendingMonths(spark, self.path("state", "pending_months"))
         self.intent = RefreshIntent(spark, self.path("state", "silver_refresh"))
@@ -92,12 +95,16 @@ class Warehouse:
     def path(self, *parts: str) -> str:
         return os.path.join(self.root, *parts)
 
-    def _bronze_storage_schema(self, spec: SourceSpec) -> StructType:
-        return StructType(spec.bronze_schema.fields + [StructField("key_bucket", IntegerType())])
+    def versions(self, spec: SourceSpec) -> DataFrame | None:
+        """All landed rows of a source with their hashes."""
+        landing = [StructField("batch_file", StringType()), StructField("landed_at", TimestampType()),
+                   StructField("record_hash", StringType())]
+        return read_table(self.spark, self.path("bronze", spec.name), StructType([*spec.schema.fields, *landing]))
 
     def bronze(self, spec: SourceSpec) -> DataFrame | None:
-        df = read_table(self.spark, self.path("bronze", spec.name), self._bronze_storage_schema(spec))
-        return None if df is None else df.drop("key_bucket")
+        """The latest version of each key."""
+        stored = self.versions(spec)
+        return None if stored is None else bronze.latest_versions(stored, spec)
 
     def bronze_tables(self) -> tuple[DataFrame, DataFrame, DataFrame]:
         tables = [self.bronze(s) for s in (CLAIMS, MEMBERS, PROVIDERS)]
@@ -123,38 +130,32 @@ class Warehouse:
     # --------------------------------------------------------------- bronze
 
     def load_bronze(self, spec: SourceSpec, landed: DataFrame) -> None:
-        """Upsert landed rows into a bronze table, rewriting only touched buckets.
+        """Add landed files to a bronze table.
 
-        Reloading files already applied changes nothing; conflicting rows for
-        one key within one file fail the load before anything is written.
+        Loading a file again changes nothing, and the order of loads does not
+        matter.  Conflicting rows for one key within one file fail the load
+        before anything is written.
         """
-        target = self.path("bronze", spec.name)
-        storage_schema = self._bronze_storage_schema(spec)
-        stored = read_table(self.spark, target, storage_schema)
-        incoming = bronze.hashed(landed, spec).withColumn("key_bucket", key_bucket(spec, self.key_buckets))
-        touched = sorted(r[0] for r in incoming.select("key_bucket").distinct().collect())
-        if not touched:
-            return
-        versions = incoming.drop("key_bucket")
-        if stored is not None:
-            # Partition pruning: only the buckets the incoming keys hash to are read.
-            existing = stored.filter(F.col("key_bucket").isin(touched)).drop("key_bucket")
-            versions = bronze.as_versions(existing, spec).unionByName(versions)
-        merged = bronze.latest_versions(versions, spec).withColumn("key_bucket", key_bucket(spec, self.key_buckets))
-        staged = stage(self.spark, merged, storage_schema, f"bronze-{spec.name}")
-        if stored is None:
-            write_table(staged, target, partition_by="key_bucket")
-        else:
-            replace_partitions(self.spark, staged, target, "key_bucket", touched, storage_schema)
+        incoming = bronze.hashed(landed, spec)
+        conflict = bronze.change_log(incoming, spec).filter("conflict").select(spec.key, "batch_file").first()
+        if conflict is not None:
+            raise bronze.ConflictingRowsError(f"conflicting {spec.name} rows for {spec.key} {conflict[0]} in file {conflict[1]}")
+        incoming.write.mode("append").parquet(self.path("bronze", spec.name))
 
     # --------------------------------------------------------------- silver
 
     def build_silver(self) -> None:
         """Full silver build from the stored bronze tables."""
+        self._build_member_claims()
+        self._build_metrics()
+
+    def _build_member_claims(self) -> None:
         claims, members, providers = self.bronze_tables()
         mc = conform.member_claims(claims, members, providers)
         write_table(mc, self.path("silver", "member_claims"), partition_by="claim_month")
         write_table(conform.claims_rejects(claims), self.path("silver", "claims_rejects"))
+
+    def _build_metrics(self) -> None:
         self._write_metrics(None)
         self.pending.clear(SILVER_METRICS)
 
@@ -208,7 +209,7 @@ class Warehouse:
             merged = stage(self.spark, kept.unionByName(rows), MEMBER_CLAIMS_SCHEMA, "silver-merge")
             replace_partitions(self.spark, merged, self.path("silver", "member_claims"), "claim_month", months,
                                MEMBER_CLAIMS_SCHEMA)
-            self._refresh_rejects(claims, ids)
+        self._refresh_rejects(claims, ids)
         if stop_after == "merge":
             raise RefreshInterrupted("silver refresh stopped after the member_claims merge")
         pending_metrics = self.pending.current(SILVER_METRICS)
@@ -219,21 +220,28 @@ class Warehouse:
         return months
 
     def _refresh_rejects(self, claims: DataFrame, ids: DataFrame) -> None:
+        """Replace the rejects of impacted claims, and all those without a claim id."""
         old = self.claims_rejects()
-        fresh = conform.claims_rejects(claims.join(ids, "claim_id", "left_semi"))
+        changed = claims.join(ids, "claim_id", "left_semi").unionByName(claims.filter("claim_id IS NULL"))
+        fresh = conform.claims_rejects(changed)
         if old is not None:
-            fresh = old.join(ids, "claim_id", "left_anti").unionByName(fresh)
+            fresh = old.filter("claim_id IS NOT NULL").join(ids, "claim_id", "left_anti").unionByName(fresh)
         staged = stage(self.spark, fresh, CLAIMS_REJECTS_SCHEMA, "rejects")
         write_table(staged, self.path("silver", "claims_rejects"))
 
     # ----------------------------------------------------------------- gold
 
     def build_gold(self) -> None:
-        mc = self.member_claims()
-        write_table(marts.monthly_cost_by_plan_state(mc), self.path("gold", "monthly_cost_by_plan_state"),
-                    partition_by="claim_month")
-        write_table(marts.provider_specialty_summary(mc), self.path("gold", "provider_specialty_summary"),
-                    partition_by="claim_month")
+        self._build_monthly()
+        self._build_specialty()
+
+    def _build_monthly(self) -> None:
+        write_table(marts.monthly_cost_by_plan_state(self.member_claims()),
+                    self.path("gold", "monthly_cost_by_plan_state"), partition_by="claim_month")
+
+    def _build_specialty(self) -> None:
+        write_table(marts.provider_specialty_summary(self.member_claims()),
+                    self.path("gold", "provider_specialty_summary"), partition_by="claim_month")
         self.pending.clear(GOLD)
 
     def refresh_gold(self) -> list:
@@ -284,86 +292,102 @@ class Warehouse:
 
     # ------------------------------------------------------- quality gates
 
+    def _as_stored(self, layer: str, table: str, schema: StructType) -> DataFrame | None:
+        """A table with the columns that its files have, so that a check can find wrong ones.
+
+        Partition columns live in folder names, so their place is not compared.
+        """
+        files = read_table(self.spark, self.path(layer, table))
+        if files is None:
+            return None
+        stored = [c for c in files.columns if c != "claim_month"]
+        if stored != [c for c in schema.names if c != "claim_month"]:
+            return files
+        return read_table(self.spark, self.path(layer, table), schema)
+
     def gate(self, layer: str, mode: str | None = None) -> DataFrame:
         tables = {
             "bronze": lambda: dict(zip(("claims", "members", "providers"), self.bronze_tables())),
-            "silver": lambda: {"member_claims": self.member_claims(),
-                               "claim_quality_metrics": self.claim_quality_metrics()},
-            "gold": lambda: {"monthly_cost_by_plan_state": self.monthly(),
-                             "provider_specialty_summary": self.specialty()},
+            "silver": lambda: {"member_claims": self._as_stored("silver", "member_claims", MEMBER_CLAIMS_SCHEMA),
+                               "claim_quality_metrics": self._as_stored("silver", "claim_quality_metrics",
+                                                                        CLAIM_QUALITY_METRICS_SCHEMA)},
+            "gold": lambda: {"monthly_cost_by_plan_state": self._as_stored("gold", "monthly_cost_by_plan_state",
+                                                                           MONTHLY_COST_SCHEMA),
+                             "provider_specialty_summary": self._as_stored("gold", "provider_specialty_summary",
+                                                                           SPECIALTY_SUMMARY_SCHEMA)},
         }[layer]()
         return quality.quality_gate(self.spark, layer, tables, self.path("quality"), mode or self.gate_mode)
 
-    # ------------------------------------------------------------ full run
+    # ----------------------------------------------------------------- runs
 
     def full_run(self, landed: dict[str, DataFrame], pipeline_name: str = "claims_warehouse") -> list[StageRecord]:
-        """Bronze loads, silver build and gold build, each layer followed by its
-        quality gate and row counts; appends a run record to the run log."""
-        started = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        run_id = uuid.uuid4().hex[:16]
+        """Bronze loads, silver build and gold build; see :meth:`run`."""
+        return self.run(landed, incremental=False, pipeline_name=pipeline_name)
+
+    def run(self, landed: dict[str, DataFrame], layers: tuple[str, ...] = LAYERS, incremental: bool = True,
+            pipeline_name: str = "claims_warehouse") -> list[StageRecord]:
+        """Run some or all layers, each followed by row counts and its quality gate.
+
+        An incremental run refreshes what the landed files changed; otherwise
+        silver and gold are built anew.  One run record is appended to the run
+        log, also when a stage fails: that stage then has its error and time.
+        """
+        steps: dict[str, list[tuple]] = {
+            "bronze": [(f"bronze.{s.name}", lambda s=s: self.load_bronze(s, landed[s.name]),
+                        lambda s=s: landed[s.name], lambda s=s: self.bronze(s)) for s in (CLAIMS, MEMBERS, PROVIDERS)],
+            "silver": [("silver.member_claims", self.refresh_silver if incremental else self._build_member_claims,
+                        lambda: self.bronze(CLAIMS), self.member_claims),
+                       ("silver.claim_quality_metrics", (lambda: None) if incremental else self._build_metrics,
+                        self.member_claims, self.claim_quality_metrics)],
+            "gold": [("gold.monthly_cost_by_plan_state", self.refresh_gold if incremental else self._build_monthly,
+                      self.member_claims, self.monthly),
+                     ("gold.provider_specialty_summary", (lambda: None) if incremental else self._build_specialty,
+                      self.member_claims, self.specialty)],
+        }
+        started, run_id = _now(), uuid.uuid4().hex[:16]
         records: list[StageRecord] = []
-        status = "success"
+        status = "failed"
         try:
-            for spec in (CLAIMS, MEMBERS, PROVIDERS):
-                rec = self._timed(f"bronze.{spec.name}", lambda s=spec: self.load_bronze(s, landed[s.name]))
-                rec.records_in = landed[spec.name].count()
-                rec.records_out = self.bronze(spec).count()
-                records.append(rec)
-            self._apply_gate("bronze", records[-3:])
-            rec_mc = self._timed("silver.member_claims", self.build_silver)
-            rec_mc.records_in = self.bronze(CLAIMS).count()
-            rec_mc.records_out = self.member_claims().count()
-            rec_m = StageRecord("silver.claim_quality_metrics", rec_mc.finished_at, rec_mc.finished_at, 0.0)
-            rec_m.records_in = rec_mc.records_out
-            rec_m.records_out = self.claim_quality_metrics().count()
-            records += [rec_mc, rec_m]
-            self._apply_gate("silver", records[-2:])
-            rec_g = self._timed("gold.monthly_cost_by_plan_state", self.build_gold)
-            rec_s = StageRecord("gold.provider_specialty_summary", rec_g.finished_at, rec_g.finished_at, 0.0)
-            rec_g.records_in = rec_s.records_in = rec_mc.records_out
-            rec_g.records_out = self.monthly().count()
-            rec_s.records_out = self.specialty().count()
-            records += [rec_g, rec_s]
-            self._apply_gate("gold", records[-2:])
-        except Exception as err:
-            status = "failed"
-            failed = StageRecord("error", dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
-            failed.status = "failed"
-            failed.error_count = 1
-            failed.errors = [f"{type(err).__name__}: {err}"[:2000]]
-            records.append(failed)
-            raise
+            for layer in layers:
+                for name, work, source, target in steps[layer]:
+                    self._timed(records, name, work, source, target)
+                self._apply_gate(layer, records[-len(steps[layer]):])
+            status = "success"
         finally:
-            for r in records:
-                if r.records_in is not None and r.records_out is not None:
-                    r.records_dropped = max(0, r.records_in - r.records_out)
-            if status == "success" and any(r.errors for r in records):
-                status = "partial_failure"
-            self._log_run(run_id, pipeline_name, "all", started, status, records)
+            self._log_run(run_id, pipeline_name, "all" if layers == LAYERS else ",".join(layers), started, status, records)
         return records
 
-    def _timed(self, name: str, fn) -> StageRecord:
-        rec = StageRecord(name, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
+    def _timed(self, records: list[StageRecord], name: str, work, source, target) -> None:
+        """Run one stage and count its rows; its record is in ``records`` even if it fails."""
+        rec = StageRecord(name, _now())
+        records.append(rec)
         t0 = time.perf_counter()
         try:
-            fn()
+            work()
+            rec.records_in, rec.records_out = source().count(), target().count()
+            rec.records_dropped = max(0, rec.records_in - rec.records_out)
         except Exception as err:
-            rec.status = "failed"
-            rec.error_count = 1
-            rec.errors = [f"{type(err).__name__}: {err}"[:2000]]
-            rec.finished_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-            rec.duration_seconds = round(time.perf_counter() - t0, 3)
+            rec.fail(err)
             raise
-        rec.finished_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        rec.duration_seconds = round(time.perf_counter() - t0, 3)
-        return rec
+        finally:
+            rec.finished_at = _now()
+            rec.duration_seconds = round(time.perf_counter() - t0, 3)
 
     def _apply_gate(self, layer: str, recs: list[StageRecord]) -> None:
-        results = self.gate(layer)
-        failed = {r["table_name"]: r["n"] for r in
-                  results.filter(~F.col("success")).groupBy("table_name").agg(F.count(F.lit(1)).alias("n")).collect()}
-        for rec in recs:
-            rec.checks_failed = int(failed.get(rec.stage.split(".", 1)[1], 0))
+        """Check a layer's tables; the time counts for its last stage, as does a failed gate."""
+        t0 = time.perf_counter()
+        try:
+            results = self.gate(layer)
+            failed = {r["table_name"]: r["n"] for r in results.filter(~F.col("success"))
+                      .groupBy("table_name").agg(F.count(F.lit(1)).alias("n")).collect()}
+            for rec in recs:
+                rec.checks_failed = int(failed.get(rec.stage.split(".", 1)[1], 0))
+        except Exception as err:
+            recs[-1].fail(err)
+            raise
+        finally:
+            recs[-1].finished_at = _now()
+            recs[-1].duration_seconds = round(recs[-1].duration_seconds + time.perf_counter() - t0, 3)
 
     def _log_run(self, run_id: str, name: str, layer: str, started: dt.datetime, status: str,
                  records: list[StageRecord]) -> None:
@@ -372,8 +396,7 @@ class Warehouse:
              r.records_dropped, r.error_count, r.status, r.errors)
             for r in records
         ]
-        finished = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        row = [(run_id, name, layer, started, finished, status, stages)]
+        row = [(run_id, name, layer, started, _now(), status, stages)]
         self.spark.createDataFrame(row, RUN_LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.path("runs"))
 
     def run_log(self) -> DataFrame | None:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 # Settings the jobs are designed for.  Adaptive execution coalesces small
@@ -18,7 +20,11 @@ RECOMMENDED_CONF = {
 
 
 def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "claimflow") -> SparkSession:
-    """A local session with the recommended settings and no web UI."""
+    """A local session with the recommended settings and no web UI.
+
+    Without a configured checkpoint folder it gets a temporary one, which only
+    suits a session whose executors all run on this machine.
+    """
     builder = (
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app)
@@ -29,5 +35,7 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "claim
     for key, value in RECOMMENDED_CONF.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
+    if not spark.conf.get("spark.checkpoint.dir", None) and not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="claimflow-"))
     spark.sparkContext.setLogLevel("ERROR")
     return spark

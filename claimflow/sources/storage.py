@@ -26,19 +26,14 @@ NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 def scratch_root(spark: SparkSession) -> str:
     """The shared folder for intermediate tables: ``spark.checkpoint.dir``.
 
-    On a cluster this must be a shared file system.  When the session has no
-    checkpoint folder (a local test session), a private temporary folder is
-    created and registered as the session's checkpoint folder.
+    On a cluster this must be a shared file system.  Raises ValueError when the
+    session has no checkpoint folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        import tempfile
-
-        root = tempfile.mkdtemp(prefix="claimflow-")
-        spark.sparkContext.setCheckpointDir(root)
-        spark.conf.set("spark.checkpoint.dir", root)
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     return root
 
 

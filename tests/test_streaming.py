@@ -34,7 +34,7 @@ def test_stream_with_restart_equals_batch(spark, tmp_path):
         ([c("C1", 10.0), c("C3", 1.0)], "2025-01-03 01:00:00"),
     ]
     frames = [_land(spark, str(landing / "f1"), *files[0]), _land(spark, str(landing / "f2"), *files[1])]
-    wh = Warehouse(spark, str(tmp_path / "wh"), key_buckets=4)
+    wh = Warehouse(spark, str(tmp_path / "wh"))
     ckpt = str(tmp_path / "ckpt")
     start_bronze_stream(wh, CLAIMS, str(landing) + "/*", ckpt, files_per_trigger=1).awaitTermination()
     frames.append(_land(spark, str(landing / "f3"), *files[2]))
