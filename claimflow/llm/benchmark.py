@@ -6,12 +6,14 @@ Fingerprints are cut into one block more than the largest distance allowed, so
 two within that distance have an equal block, and an index by block values
 finds all of them.  The weighted similarity of the shingles then decides.
 
-Only windows that share a shingle with the benchmark are fingerprinted: no
-other window can be similar.
+Only windows that share enough shingles with the benchmark are fingerprinted.
+Two bags of n shingles with similarity s share 2ns / (1 + s), so no other
+window can be similar.
 """
 
 from __future__ import annotations
 
+import math
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
@@ -104,15 +106,18 @@ class BenchmarkIndex:
         for length, members in self.by_size.items():
             size = min(SHINGLE, length)
             window = length - size + 1
-            if not len(places[size]) or len(words) < length:
+            need = max(1, math.ceil(2 * LEAST_SIMILARITY / (1 + LEAST_SIMILARITY) * window - 1e-9))
+            if len(places[size]) < need or len(words) < length:
                 continue
-            reach = np.zeros(len(words) + 1, np.int32)
-            np.add.at(reach, np.maximum(places[size] - window + 1, 0), 1)
-            np.add.at(reach, places[size] + 1, -1)
-            near = np.cumsum(reach)[: len(words) - length + 1] > 0
-            edges = np.flatnonzero(np.diff(np.concatenate([[0], near.astype(np.int8), [0]])))
+            first, last = places[size][: len(places[size]) - need + 1], places[size][need - 1 :]
+            begins = np.maximum(last - window + 1, 0)
+            ends = np.minimum(first + 1, len(words) - length + 1)
+            begins, ends = begins[begins < ends], ends[begins < ends]
+            if not len(begins):
+                continue
+            apart = np.flatnonzero(begins[1:] > ends[:-1])
             prints, tables = self.tables[length]
-            for begin, end in zip(edges[::2].tolist(), edges[1::2].tolist()):
+            for begin, end in zip(begins[[0, *(apart + 1)]].tolist(), ends[[*apart, -1]].tolist()):
                 part = [tuple(words[i : i + size]) for i in range(begin, end + window - 1)]
                 seen = fingerprints(shingle_bits(part), window)
                 found = np.zeros((len(seen), len(members)), bool)

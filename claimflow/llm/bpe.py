@@ -12,11 +12,12 @@ from __future__ import annotations
 import json
 from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimflow.llm.pieces import encode_lists, pieces
+from claimflow.llm.pieces import Remembered, encode_lists, pieces
 from claimflow.llm.tables import text_of
 
 
@@ -104,6 +105,18 @@ def vocabulary(definition: str) -> Vocabulary:
     return Vocabulary(definition)
 
 
+@lru_cache(maxsize=2)
+def word_encoder(definition: str) -> Remembered:
+    return Remembered(vocabulary(definition).encode_words)
+
+
+@lru_cache(maxsize=2)
+def token_table(definition: str) -> pa.Array:
+    """The bytes of each token, by id."""
+    tokens = vocabulary(definition).bytes_of
+    return pa.array([tokens.get(i) for i in range(max(tokens) + 1)], pa.binary())
+
+
 def encode(text: Column, definition: str) -> Column:
     """Token ids (array of int) of a text; no special tokens are added, those in the text are found.
 
@@ -112,7 +125,7 @@ def encode(text: Column, definition: str) -> Column:
 
     @F.arrow_udf("array<int>")
     def coded(words: pa.Array) -> pa.Array:
-        return encode_lists(words, vocabulary(definition).encode_words)
+        return encode_lists(words, word_encoder(definition))
 
     return coded(pieces(text, vocabulary(definition).special))
 
@@ -122,8 +135,15 @@ def decode(ids: Column, definition: str) -> Column:
 
     @F.arrow_udf("string")
     def text(lists: pa.Array) -> pa.Array:
-        token = vocabulary(definition).bytes_of.__getitem__
-        return pa.array([b"".join(map(token, x.values.to_pylist())).decode("utf-8", "replace") for x in lists], pa.string())
+        # The tokens of all texts lie end to end, so a text is a slice of their bytes.
+        tokens = token_table(definition).take(lists.values)
+        ends = np.frombuffer(tokens.buffers()[1], np.int32)[: len(tokens) + 1]
+        cuts = pa.py_buffer(ends[lists.offsets.to_numpy()].tobytes())
+        texts = pa.Array.from_buffers(pa.binary(), len(lists), [None, cuts, tokens.buffers()[2]])
+        try:
+            return texts.cast(pa.string())
+        except pa.ArrowInvalid:
+            return pa.array([t.decode("utf-8", "replace") for t in texts.to_pylist()], pa.string())
 
     return text(ids)
 

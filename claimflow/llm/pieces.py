@@ -24,6 +24,25 @@ PIECE = (
 BLOCK = 1 << 20
 
 
+class Remembered:
+    """An encoder that keeps its results for the batches to come.
+
+    A Python worker sees many batches, and most words come again.  Once more
+    than ``most`` pieces are kept, it starts afresh.
+    """
+
+    def __init__(self, encode: Callable[[list[str]], list[list[int]]], most: int = 400_000):
+        self.encode, self.most = encode, most
+        self.known: dict[str, list[int]] = {}
+
+    def __call__(self, words: list[str]) -> list[list[int]]:
+        if len(self.known) > self.most:
+            self.known = {}
+        new = [w for w in words if w not in self.known]
+        self.known.update(zip(new, self.encode(new)))
+        return [self.known[w] for w in words]
+
+
 def pieces(text: Column, special: Iterable[str]) -> Column:
     """Array of a text's pieces in order; each special token's string is a piece of its own."""
     plain = F.regexp_extract_all(text, F.lit(PIECE), F.lit(0))

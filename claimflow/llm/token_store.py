@@ -21,7 +21,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from claimflow.llm.pieces import encode_lists, pieces
+from claimflow.llm.pieces import Remembered, encode_lists, pieces
 from claimflow.llm.tables import text_of
 from claimflow.sources.storage import new_scratch_dir
 
@@ -43,13 +43,18 @@ def library_tokenizer(definition: str):
     return tokenizer
 
 
+@lru_cache(maxsize=2)
+def library_encoder(definition: str) -> Remembered:
+    encode = library_tokenizer(definition).encode_batch_fast
+    return Remembered(lambda words: [e.ids for e in encode(words, add_special_tokens=False)])
+
+
 def library_ids(text: Column, definition: str) -> Column:
     """Token ids as the tokenizers library gives them; it encodes each distinct piece of a batch once."""
 
     @F.arrow_udf("array<int>")
     def coded(words: pa.Array) -> pa.Array:
-        tokenizer = library_tokenizer(definition)
-        return encode_lists(words, lambda w: [e.ids for e in tokenizer.encode_batch_fast(w, add_special_tokens=False)])
+        return encode_lists(words, library_encoder(definition))
 
     return coded(pieces(text, [t.content for t in library_tokenizer(definition).get_added_tokens_decoder().values()]))
 
