@@ -1,12 +1,13 @@
 """Split texts into the pieces that a byte-level BPE tokenizer encodes one by one.
 
 The split runs as a Spark expression.  Encoders then see each distinct piece
-of a batch once; numpy lays out the ids of the whole batch.
+of a batch once; Arrow lays out the ids of the whole batch.
 """
 
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Callable, Iterable
 
 import numpy as np
@@ -20,26 +21,25 @@ PIECE = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+"
     rf"| ?[^{WHITE}\p{{L}}\p{{N}}]+|[{WHITE}]+(?![^{WHITE}])|[{WHITE}]+"
 )
-#: Ids laid out at once; a batch of documents may hold many more.
-BLOCK = 1 << 20
 
 
 class Remembered:
     """An encoder that keeps its results for the batches to come.
 
     A Python worker sees many batches, and most words come again.  Once more
-    than ``most`` pieces are kept, it starts afresh.
+    than ``most`` pieces are kept, it forgets those that the batch at hand lacks.
     """
 
     def __init__(self, encode: Callable[[list[str]], list[list[int]]], most: int = 400_000):
         self.encode, self.most = encode, most
-        self.known: dict[str, list[int]] = {}
+        self.known: dict[str, bytes] = {}
 
-    def __call__(self, words: list[str]) -> list[list[int]]:
+    def __call__(self, words: list[str]) -> list[bytes]:
+        """The ids of each piece as packed 32-bit integers, which take less memory than lists."""
         if len(self.known) > self.most:
-            self.known = {}
+            self.known = {w: self.known[w] for w in words if w in self.known}
         new = [w for w in words if w not in self.known]
-        self.known.update(zip(new, self.encode(new)))
+        self.known.update(zip(new, (array("i", ids).tobytes() for ids in self.encode(new))))
         return [self.known[w] for w in words]
 
 
@@ -56,23 +56,15 @@ def pieces(text: Column, special: Iterable[str]) -> Column:
     return F.when(F.regexp_like(text, F.lit(found)), mixed).otherwise(plain)
 
 
-def encode_lists(lists: pa.Array, encode: Callable[[list[str]], list[list[int]]]) -> pa.Array:
+def encode_lists(lists: pa.Array, encode: Remembered) -> pa.Array:
     """Replace each list of pieces by the list of their ids; ``encode`` gets distinct pieces."""
     if isinstance(lists, pa.ChunkedArray):
         lists = lists.combine_chunks()
     words = lists.flatten().dictionary_encode()
     coded = encode(words.dictionary.to_pylist())
-    lengths = np.fromiter(map(len, coded), np.int64, len(coded))
-    flat = np.fromiter((i for ids in coded for i in ids), np.int32, int(lengths.sum()))
-    starts = np.cumsum(lengths) - lengths
-    index = words.indices.to_numpy(zero_copy_only=False)
-    per_word = lengths[index]
-    ends = np.concatenate([[0], np.cumsum(per_word)])
-    out = np.empty(ends[-1], np.int32)
-    for a in range(0, len(index), BLOCK):
-        some, n = index[a : a + BLOCK], per_word[a : a + BLOCK]
-        base = ends[a]
-        place = np.arange(int(n.sum())) + np.repeat(starts[some] - (ends[a : a + len(some)] - base), n)
-        out[base : base + len(place)] = flat[place]
-    offsets = lists.offsets.to_numpy() - lists.offsets[0].as_py()
-    return pa.ListArray.from_arrays(pa.array(ends[offsets].astype(np.int32)), pa.array(out))
+    ends = (np.cumsum([0, *map(len, coded)]) // 4).astype(np.int32)
+    flat = np.frombuffer(b"".join(coded), np.int32)
+    ids = pa.ListArray.from_arrays(pa.array(ends), pa.array(flat)).take(words.indices)
+    # The pieces of all texts lie end to end, so a text's ids are those from its first piece to its last.
+    pieces_before = lists.offsets.to_numpy() - lists.offsets[0].as_py()
+    return pa.ListArray.from_arrays(pa.array(ids.offsets.to_numpy()[pieces_before]), ids.values)
