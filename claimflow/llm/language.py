@@ -14,7 +14,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimflow.llm.tables import own_columns, text_of
@@ -23,7 +23,7 @@ DIMENSIONS = 1024
 ORDER = 3
 #: Rows of the letter table; letters whose code points are equal modulo this share a vector.
 LETTERS = 1 << 12
-#: At most this many training documents a language, those with the smallest hashes of their ids.
+#: Training documents a language, give or take chance: those with the smallest hashes of their ids.
 TRAINING_DOCS = 2000
 #: N-grams whose vectors are held at once.
 BLOCK = 1 << 12
@@ -74,16 +74,14 @@ def held_out(doc_id: Column) -> Column:
 def train_profiles(docs: DataFrame, most_docs: int = TRAINING_DOCS) -> dict[str, list[float]]:
     """A prototype of length one for each language in ``lang``, from documents that aren't held out.
 
-    Uses at most ``most_docs`` documents of each language, so what reaches the
-    driver is one vector for each language.
+    A language with more than ``most_docs`` documents is learned from about
+    that many, chosen by the hashes of their ids.  One vector for each language
+    reaches the driver.
     """
     known = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull() & ~held_out(F.col("doc_id")))
-    order = F.xxhash64("doc_id")
-    ranked = known.select("lang", order.alias("at")).withColumn(
-        "rank", F.row_number().over(Window.partitionBy("lang").orderBy("at"))
-    )
-    limits = ranked.where(F.col("rank") <= most_docs).groupBy("lang").agg(F.max("at").alias("limit"))
-    sample = known.join(F.broadcast(limits), "lang").where(order <= F.col("limit")).select("lang", "text")
+    sizes = known.groupBy("lang").agg(F.count("*").alias("n"))
+    place = F.xxhash64("doc_id") / 2.0**64 + 0.5  # between 0 and 1
+    sample = known.join(F.broadcast(sizes), "lang").where(place * F.col("n") <= most_docs).select("lang", "text")
 
     def bundled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[str, np.ndarray] = {}
