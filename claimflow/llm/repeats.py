@@ -51,8 +51,9 @@ def _gram_hashes(text: np.ndarray) -> np.ndarray:
     return mixed ^ (mixed >> np.uint64(29))
 
 
-def segments(text: bytes) -> Iterator[tuple[int, int, int, int]]:
-    """(anchor, digest, start, number of strings) of each segment; a segment has LENGTH - 1 bytes more than strings."""
+def segments(text: bytes) -> list[np.ndarray]:
+    """Tables of (anchor, digest, start, number of strings) of each segment; a segment has LENGTH - 1 bytes more than strings."""
+    found = []
     for begin in range(0, len(text) - LENGTH + 1, BLOCK):
         part = np.frombuffer(text[begin : begin + BLOCK + LENGTH - 1], np.uint8)
         hashes = _gram_hashes(part)
@@ -66,10 +67,12 @@ def segments(text: bytes) -> Iterator[tuple[int, int, int, int]]:
         place = (least & np.uint64((1 << 20) - 1)).astype(np.int64)
         starts = np.flatnonzero(np.concatenate([[True], place[1:] != place[:-1]]))
         counts = np.diff(np.append(starts, len(place)))
-        anchors = hashes[place[starts]].view(np.int64).tolist()
-        for anchor, start, count in zip(anchors, (starts + begin).tolist(), counts.tolist()):
-            digest = xxhash.xxh3_64_intdigest(text[start : start + count + LENGTH - 1])
-            yield anchor, digest - (1 << 63), start, count
+        anchors = hashes[place[starts]].view(np.int64)
+        starts += begin
+        ends = starts + counts + (LENGTH - 1)
+        digests = [xxhash.xxh3_64_intdigest(text[a:b]) for a, b in zip(starts.tolist(), ends.tolist())]
+        found.append(np.column_stack([anchors, np.array(digests, np.uint64).view(np.int64), starts, counts]))
+    return found
 
 
 def suffix_order(symbols: np.ndarray, depth: int) -> np.ndarray:
@@ -198,11 +201,11 @@ def find_repeats(texts: DataFrame) -> DataFrame:
 
     @F.arrow_udf("array<struct<anchor:long,digest:long,start:int,n:int>>")
     def cut_up(column: pa.Array) -> pa.Array:
-        parts = [list(segments(t.as_py().encode())) for t in column]
-        flat = np.array([s for p in parts for s in p], np.int64).reshape(-1, 4)
+        parts = [segments(t.as_py().encode()) for t in column]
+        flat = np.concatenate([np.empty((0, 4), np.int64), *(table for part in parts for table in part)])
         kinds = {"anchor": pa.int64(), "digest": pa.int64(), "start": pa.int32(), "n": pa.int32()}
         rows = pa.StructArray.from_arrays([pa.array(flat[:, i], t) for i, t in enumerate(kinds.values())], [*kinds])
-        return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, parts)]), pa.int32()), rows)
+        return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *(sum(map(len, part)) for part in parts)]), pa.int32()), rows)
 
     @F.arrow_udf("array<binary>")
     def sliced(column: pa.Array, places: pa.Array) -> pa.Array:
@@ -240,8 +243,9 @@ def find_repeats(texts: DataFrame) -> DataFrame:
     found = partly.union(copied.select("anchor", "digest", F.lit(None).cast("binary")))
     # A segment may be found both ways: then all its strings are repeated.
     found = stored(found, "repeats-found")
+    # Every copy of a text brings its segments; a set keeps each of them once.
     return every.join(found, ["anchor", "digest"]).groupBy("key").agg(
-        F.collect_list(F.struct("start", "n", "strings")).alias("repeats")
+        F.collect_set(F.struct("start", "n", "strings")).alias("repeats")
     )
 
 
