@@ -21,26 +21,32 @@ PIECE = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+"
     rf"| ?[^{WHITE}\p{{L}}\p{{N}}]+|[{WHITE}]+(?![^{WHITE}])|[{WHITE}]+"
 )
+#: Texts whose pieces are encoded at once.
+PART = 2500
 
 
 class Remembered:
     """An encoder that keeps its results for the batches to come.
 
-    A Python worker sees many batches, and most words come again.  Once more
-    than ``most`` pieces are kept, it forgets those that the batch at hand lacks.
+    A Python worker sees many batches, and most words come again.  Pieces are
+    kept in two generations of about ``most`` each: when the younger is full, the
+    older goes, and with it the pieces that were not seen since.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list[list[int]]], most: int = 400_000):
+    def __init__(self, encode: Callable[[list[str]], list[list[int]]], most: int = 200_000):
         self.encode, self.most = encode, most
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def __call__(self, words: list[str]) -> list[bytes]:
         """The ids of each piece as packed 32-bit integers, which take less memory than lists."""
         if len(self.known) > self.most:
-            self.known = {w: self.known[w] for w in words if w in self.known}
-        new = [w for w in words if w not in self.known]
-        self.known.update(zip(new, (array("i", ids).tobytes() for ids in self.encode(new))))
-        return [self.known[w] for w in words]
+            self.known, self.older = {}, self.known
+        known, older = self.known, self.older
+        known.update((w, older[w]) for w in words if w in older and w not in known)
+        new = [w for w in words if w not in known]
+        known.update(zip(new, (array("i", ids).tobytes() for ids in self.encode(new))))
+        return [known[w] for w in words]
 
 
 def pieces(text: Column, special: Iterable[str]) -> Column:
@@ -57,9 +63,18 @@ def pieces(text: Column, special: Iterable[str]) -> Column:
 
 
 def encode_lists(lists: pa.Array, encode: Remembered) -> pa.Array:
-    """Replace each list of pieces by the list of their ids; ``encode`` gets distinct pieces."""
+    """Replace each list of pieces by the list of their ids; ``encode`` gets distinct pieces.
+
+    A part of the batch at a time, so that the worker needs less memory.
+    """
     if isinstance(lists, pa.ChunkedArray):
         lists = lists.combine_chunks()
+    parts = [_encode_part(lists.slice(a, PART), encode) for a in range(0, max(1, len(lists)), PART)]
+    pa.default_memory_pool().release_unused()
+    return pa.concat_arrays(parts)
+
+
+def _encode_part(lists: pa.Array, encode: Remembered) -> pa.Array:
     words = lists.flatten().dictionary_encode()
     coded = encode(words.dictionary.to_pylist())
     ends = (np.cumsum([0, *map(len, coded)]) // 4).astype(np.int32)
