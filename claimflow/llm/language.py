@@ -103,7 +103,10 @@ def train_profiles(docs: DataFrame, most_docs: int = TRAINING_DOCS) -> dict[str,
 
 
 def predict(text: Column, profiles: dict[str, list[float]]) -> Column:
-    """Struct (lang, score): the closest language and its cosine, or ``und`` and 0 without letters."""
+    """Struct (lang, score): the closest language and its cosine, or ``und`` and 0 without letters.
+
+    Without any profile, the language of a text with letters is null, and its score 0.
+    """
     names = [*profiles]
     matrix = np.array([profiles[n] for n in names], np.float32).reshape(len(names), DIMENSIONS)
 
@@ -113,7 +116,7 @@ def predict(text: Column, profiles: dict[str, list[float]]) -> Column:
         for text in texts:
             vector = text_vector(text.as_py())
             if vector is None or not names:
-                langs.append(UNKNOWN)
+                langs.append(UNKNOWN if vector is None else None)
                 scores.append(0.0)
                 continue
             cosines = matrix @ vector / max(float(np.linalg.norm(vector)), 1e-9)
@@ -128,7 +131,8 @@ def predict(text: Column, profiles: dict[str, list[float]]) -> Column:
 def identify(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` with ``lang_pred`` and ``score``; profiles are learned from ``docs`` itself.
 
-    A null text and one without letters are ``und`` with score 0.
+    A null text and one without letters are ``und`` with score 0.  Where no
+    document teaches a language, texts with letters have a null ``lang_pred``.
     """
     profiles = train_profiles(docs.select("doc_id", "lang", "text"))
     found = docs.withColumn("__found", predict(text_of(docs), profiles))

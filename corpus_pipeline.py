@@ -14,9 +14,9 @@ from claimflow.llm.tables import stored, text_of
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in which no language is found: those without any letter."""
+    """Drop documents without any letter; where no language can be learned, all others stay."""
     found = language.identify(docs.select("doc_id", "lang", "text", F.struct(*docs.columns).alias("row")))
-    return found.where(F.col("lang_pred") != language.UNKNOWN).select("row.*")
+    return found.where(~F.col("lang_pred").eqNullSafe(language.UNKNOWN)).select("row.*")
 
 
 def without_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
