@@ -4,6 +4,8 @@ Silver remembers how far it has read through its high-water mark, the
 latest ``last_touched_at`` it holds.  A bronze row ingested strictly after
 the mark (a claim, or the member or provider of a claim) makes its claim
 impacted; the months an impacted claim left or entered must be rewritten.
+A file can also be loaded after others that landed later.  Its rows lie at or
+before the mark, so their keys are found by the load that brought them.
 """
 
 from __future__ import annotations
@@ -13,6 +15,8 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from claimflow.sources.storage import in_values
+
 
 def high_watermark(df: DataFrame, column: str = "last_touched_at") -> DataFrame:
     """One row: the greatest value of ``column`` (NULL for an empty table)."""
@@ -33,19 +37,26 @@ def impacted_claim_ids(
 ) -> DataFrame:
     """Distinct non-NULL claim ids whose claim, member or provider row was
     ingested strictly after ``mark``; every claim when there is no mark."""
-    claims = bronze_claims.filter(F.col("claim_id").isNotNull())
-    own = claims.filter(_after("ingested_at", mark)).select("claim_id")
     if mark is None:
-        return own.distinct()
-    members = bronze_members.filter(_after("ingested_at", mark) & F.col("member_id").isNotNull()).select("member_id")
-    providers = bronze_providers.filter(
-        _after("ingested_at", mark) & F.col("provider_id").isNotNull()
-    ).select("provider_id")
-    by_member = claims.join(members, "member_id", "left_semi").select("claim_id")
-    by_provider = claims.join(providers, "provider_id", "left_semi").select("claim_id")
+        return bronze_claims.filter(F.col("claim_id").isNotNull()).select("claim_id").distinct()
+    touched = [df.filter(_after("ingested_at", mark)) for df in (bronze_claims, bronze_members, bronze_providers)]
+    return claims_of(bronze_claims, *touched)
+
+
+def claims_of(bronze_claims: DataFrame, claims: DataFrame, members: DataFrame, providers: DataFrame) -> DataFrame:
+    """Distinct non-NULL ids of the given claims and of all claims of the given members and providers."""
+    known = bronze_claims.filter(F.col("claim_id").isNotNull())
+    own = claims.filter(F.col("claim_id").isNotNull()).select("claim_id")
+    by_member = known.join(members.select("member_id"), "member_id", "left_semi").select("claim_id")
+    by_provider = known.join(providers.select("provider_id"), "provider_id", "left_semi").select("claim_id")
     return own.unionByName(by_member).unionByName(by_provider).distinct()
 
 
+def late_rows(versions: DataFrame, loads: list[str | None], mark: dt.datetime) -> DataFrame:
+    """Landed rows that came with one of ``loads`` although their file landed at or before ``mark``."""
+    return versions.filter(in_values("load_id", loads) & ~F.coalesce(_after("landed_at", mark), F.lit(False)))
+
+
 def impacted_months(old_silver: DataFrame | None, new_rows: DataFrame, impacted_ids: DataFrame) -> DataFrame:
     """Distinct months (NULL included) held by an impacted claim in the old
     silver table or in its rebuilt rows, so a claim that moves refreshes both."""

@@ -2,14 +2,14 @@
 
 Layout (all Parquet):
 
-* ``bronze/<source>``: every landed row with its hash, only ever appended to,
+* ``bronze/<source>``: every landed row with its hash and load, only ever appended to,
   so a load writes what its files hold; the current version of each key is
   derived on reading, so files may come late, again or in any order;
 * ``silver/member_claims``, ``silver/claim_quality_metrics`` and the gold
   marts, partitioned by ``claim_month`` (NULL months included), so a refresh
   rewrites only impacted months;
 * ``silver/claims_rejects``: rows silver dropped, with the reason;
-* ``state/``: pending months and refresh intent (append-only logs);
+* ``state/``: pending months, refresh intent and refreshed loads (append-only logs);
 * ``quality/<layer>/<table>``: quality reports; ``runs``: the run log.
 
 Impacted months are recorded before any table changes and cleared only after
@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
 from claimflow.operators import bronze, conform, marts, quality, refresh
-from claimflow.plans.state import PendingMonths, RefreshIntent
+from claimflow.plans.state import PendingMonths, RefreshedLoads, RefreshIntent
 from claimflow.schemas import (
     CLAIM_QUALITY_METRICS_SCHEMA,
     CLAIMS,
@@ -89,6 +89,7 @@ class Warehouse:
         self.gate_mode = gate_mode
         self.pending = PendingMonths(spark, self.path("state", "pending_months"))
         self.intent = RefreshIntent(spark, self.path("state", "silver_refresh"))
+        self.loads = RefreshedLoads(spark, self.path("state", "refreshed_loads"))
 
     # ------------------------------------------------------------ locations
 
@@ -96,9 +97,12 @@ class Warehouse:
         return os.path.join(self.root, *parts)
 
     def versions(self, spec: SourceSpec) -> DataFrame | None:
-        """All landed rows of a source with their hashes."""
+        """All landed rows of a source with their hashes and the load that brought them.
+
+        Rows stored before loads had ids have a null ``load_id``.
+        """
         landing = [StructField("batch_file", StringType()), StructField("landed_at", TimestampType()),
-                   StructField("record_hash", StringType())]
+                   StructField("record_hash", StringType()), StructField("load_id", StringType())]
         return read_table(self.spark, self.path("bronze", spec.name), StructType([*spec.schema.fields, *landing]))
 
     def bronze(self, spec: SourceSpec) -> DataFrame | None:
@@ -112,6 +116,11 @@ class Warehouse:
             raise RuntimeError("bronze tables are missing; load bronze first")
         return tables[0], tables[1], tables[2]
 
+    def _new_loads(self) -> list[str | None]:
+        """Bronze loads that silver does not reflect yet."""
+        tables = [self.versions(s) for s in (CLAIMS, MEMBERS, PROVIDERS)]
+        return self.loads.missing([t for t in tables if t is not None])
+
     def member_claims(self) -> DataFrame | None:
         return read_table(self.spark, self.path("silver", "member_claims"), MEMBER_CLAIMS_SCHEMA)
 
@@ -140,7 +149,7 @@ class Warehouse:
         conflict = bronze.change_log(incoming, spec).filter("conflict").select(spec.key, "batch_file").first()
         if conflict is not None:
             raise bronze.ConflictingRowsError(f"conflicting {spec.name} rows for {spec.key} {conflict[0]} in file {conflict[1]}")
-        incoming.write.mode("append").parquet(self.path("bronze", spec.name))
+        incoming.withColumn("load_id", F.lit(uuid.uuid4().hex)).write.mode("append").parquet(self.path("bronze", spec.name))
 
     # --------------------------------------------------------------- silver
 
@@ -150,10 +159,12 @@ class Warehouse:
         self._build_metrics()
 
     def _build_member_claims(self) -> None:
+        loads = self._new_loads()
         claims, members, providers = self.bronze_tables()
         mc = conform.member_claims(claims, members, providers)
         write_table(mc, self.path("silver", "member_claims"), partition_by="claim_month")
         write_table(conform.claims_rejects(claims), self.path("silver", "claims_rejects"))
+        self.loads.add(loads)
 
     def _build_metrics(self) -> None:
         self._write_metrics(None)
@@ -173,10 +184,11 @@ class Warehouse:
         """Incremental silver refresh; returns the months it rewrote.
 
         Steps: high-water mark (or the mark of an unfinished refresh),
-        impacted claims, their rebuilt rows, impacted months (recorded as
+        impacted claims (also those that a late file brought), their rebuilt rows, impacted months (recorded as
         pending before any write), merge by claim id into those months (a
         claim corrected into invalid values leaves silver), rejects, metrics
-        for every month still pending, then the intent is closed.
+        for every month still pending, then the loads are recorded and the
+        intent is closed.
         """
         silver = self.member_claims()
         if silver is None:
@@ -184,14 +196,19 @@ class Warehouse:
             months = [r[0] for r in self.member_claims().select("claim_month").distinct().collect()]
             self.pending.add(months, [GOLD])
             return months
+        loads = self._new_loads()
         claims, members, providers = self.bronze_tables()
         unfinished, mark = self.intent.pending()
         if not unfinished:
             mark = refresh.high_watermark(silver).collect()[0]["watermark"]
             self.intent.open(mark)
+        impacted = refresh.impacted_claim_ids(claims, members, providers, mark)
+        if mark is not None and loads:
+            late = [refresh.late_rows(self.versions(s), loads, mark) for s in (CLAIMS, MEMBERS, PROVIDERS)]
+            impacted = impacted.unionByName(refresh.claims_of(claims, *late)).distinct()
         ids = stage(
             self.spark,
-            refresh.impacted_claim_ids(claims, members, providers, mark),
+            impacted,
             StructType([StructField("claim_id", CLAIMS.schema["claim_id"].dataType)]),
             "impacted-ids",
         )
@@ -216,6 +233,7 @@ class Warehouse:
         if pending_metrics:
             self._write_metrics(pending_metrics)
             self.pending.clear(SILVER_METRICS)
+        self.loads.add(loads)
         self.intent.close()
         return months
 

@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from claimflow.jobs.warehouse import load_all
 from claimflow.operators import adapter, fraud, marts, reports
 from claimflow.operators.bronze import ConflictingRowsError
 from claimflow.plans.warehouse import Warehouse
@@ -60,6 +61,29 @@ def test_incremental_runs_keep_all_rejects_and_log_failures(spark, tmp_path):
     assert last.stages[-1].finished_at is not None and "conflicting" in last.stages[-1].errors[0]
 
 
+def test_late_files_reach_silver_and_gold(spark, tmp_path):
+    files = [
+        batch(spark, 1, claim(1.0), claim(2.0, "C2")),
+        batch(spark, 2, claim(5.0), claim(6.0, "C3")),
+        batch(spark, 3, claim(7.0, "C2"), claim(8.0, "C4")),
+    ]
+    files[1]["members"] = landed(spark, MEMBERS, 2, {"member_id": "M", "first_name": "Late"})
+    files[2]["members"] = landed(spark, MEMBERS, 3, {"member_id": "N"})
+    late, full = Warehouse(spark, str(tmp_path / "late")), Warehouse(spark, str(tmp_path / "full"))
+    for wh, first in ((late, (0, 2)), (full, (0, 1, 2))):
+        for k in first:
+            load_all(wh, files[k])
+        wh.build_silver()
+        wh.build_gold()
+    load_all(late, files[1])
+    late.refresh_silver()
+    late.refresh_gold()
+    for table in ("member_claims", "claim_quality_metrics", "claims_rejects", "monthly", "specialty"):
+        assert sorted(map(repr, getattr(late, table)().collect())) == sorted(map(repr, getattr(full, table)().collect()))
+    assert late.member_claims().count() == 4
+    assert late.refresh_silver() == []
+
+
 def test_gate_sees_the_columns_that_files_have(spark, tmp_path):
     wh = Warehouse(spark, str(tmp_path))
     wh.run(batch(spark, 1, claim(1.0)))
