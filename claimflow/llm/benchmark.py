@@ -9,6 +9,10 @@ finds all of them.  The weighted similarity of the shingles then decides.
 Only windows that share enough shingles with the benchmark are fingerprinted.
 Two bags of n shingles with similarity s share 2ns / (1 + s), so no other
 window can be similar.
+
+A shingle that repeats weighs more in a fingerprint, so that similar texts can
+be far apart.  Where a window or an item repeats one, fingerprints are not asked:
+each window that shares enough shingles with the item is compared.
 """
 
 from __future__ import annotations
@@ -28,7 +32,7 @@ from claimflow.llm.tables import stored, text_of
 
 SHINGLE = 5
 LEAST_SIMILARITY = 0.8
-#: Two sets of shingles with the least similarity differ in about 10 of 64 bits, and in more than 20 hardly ever.
+#: Two texts without repeated shingles and with the least similarity differ in about 10 of 64 bits, and in more than 20 hardly ever.
 MOST_BITS = 20
 #: Benchmark text that is held in memory at once; a larger benchmark is searched in several passes.
 PASS_BYTES = 4 << 20
@@ -68,15 +72,20 @@ class BenchmarkIndex:
 
     def __init__(self, items: list[tuple[int, str]]):
         self.by_size: dict[int, list[tuple[int, Counter]]] = defaultdict(list)
-        self.known: dict[int, set] = defaultdict(set)
+        #: By shingle size: each shingle's items, as (words, place in ``by_size``).
+        self.known: dict[int, dict[tuple, list[tuple[int, int]]]] = defaultdict(lambda: defaultdict(list))
         self.vocabulary: set[str] = set()
         for item, text in items:
             words = words_of(text)
             if words:
                 shingles = shingles_of(words)
-                self.by_size[len(words)].append((item, Counter(shingles)))
-                self.known[len(shingles[0])].update(shingles)
+                place, counts = (len(words), len(self.by_size[len(words)])), Counter(shingles)
+                self.by_size[len(words)].append((item, counts))
+                for shingle in counts:
+                    self.known[len(shingle)][shingle].append(place)
                 self.vocabulary.update(words)
+        self.known = {size: dict(holders) for size, holders in self.known.items()}
+        self.repetitive = {n: np.array([max(c.values()) > 1 for _, c in members]) for n, members in self.by_size.items()}
         edges = np.linspace(0, 64, MOST_BITS + 2).astype(int).tolist()
         self.blocks = [(np.uint64(a), np.uint64((1 << (b - a)) - 1)) for a, b in zip(edges, edges[1:])]
         self.tables: dict[int, tuple[np.ndarray, list[np.ndarray]]] = {}
@@ -99,6 +108,29 @@ class BenchmarkIndex:
         known = self.known[size]
         return np.array([i for i in places if tuple(words[i : i + size]) in known], np.int64)
 
+    def repeating(self, part: list[tuple[str, ...]], length: int, window: int, need: int) -> np.ndarray:
+        """(window, item): whether they share ``need`` shingles or more and one of them repeats a shingle."""
+        starts, items = np.arange(len(part) - window + 1), self.repetitive[length]
+        found = np.zeros((len(starts), len(items)), bool)
+        if len(set(part)) == len(part) and not items.any():
+            return found
+        again, seen = np.full(len(part), len(part)), {}
+        for i in range(len(part) - 1, -1, -1):
+            again[i] = seen.get(part[i], len(part))
+            seen[part[i]] = i
+        repeats = np.minimum.accumulate(again[::-1])[::-1][: len(starts)] < np.minimum(starts + window, len(part))
+        if repeats.any() or items.any():
+            shared: dict[int, list[int]] = defaultdict(list)
+            for i, shingle in enumerate(part):
+                for words, member in self.known[len(shingle)].get(shingle, ()):
+                    if words == length:
+                        shared[member].append(i)
+            for member, places in shared.items():
+                if len(places) >= need:
+                    sums = np.concatenate([[0], np.cumsum(np.bincount(places, minlength=len(part)))])
+                    found[:, member] = (sums[window:] - sums[:-window] >= need) & (repeats | items[member])
+        return found
+
     def leaks(self, text: str) -> list[dict]:
         """For each item found in a text, the most similar window."""
         words, best = words_of(text), {}
@@ -124,6 +156,7 @@ class BenchmarkIndex:
                 for (shift, mask), table in zip(self.blocks, tables):
                     found |= table[(seen >> shift & mask).astype(int)]
                 found &= np.bitwise_count(seen[:, None] ^ prints[None, :]) <= MOST_BITS
+                found |= self.repeating(part, length, window, need)
                 for at, member in zip(*np.nonzero(found)):
                     item, shingles = members[member]
                     alike = similarity(Counter(part[at : at + window]), shingles)
