@@ -68,10 +68,13 @@ def fingerprints(bits: np.ndarray, window: int) -> np.ndarray:
 
 
 class BenchmarkIndex:
-    """Fingerprints of benchmark items by window size and block."""
+    """Fingerprints of benchmark items by window size and block.
 
-    def __init__(self, items: list[tuple[int, str]]):
-        self.by_size: dict[int, list[tuple[int, Counter]]] = defaultdict(list)
+    Items are told apart by their ids, and those without an id by their texts.
+    """
+
+    def __init__(self, items: list[tuple[int | None, str]]):
+        self.by_size: dict[int, list[tuple[tuple[int | None, str], Counter]]] = defaultdict(list)
         #: By shingle size: each shingle's items, as (words, place in ``by_size``).
         self.known: dict[int, dict[tuple, list[tuple[int, int]]]] = defaultdict(lambda: defaultdict(list))
         self.vocabulary: set[str] = set()
@@ -80,7 +83,7 @@ class BenchmarkIndex:
             if words:
                 shingles = shingles_of(words)
                 place, counts = (len(words), len(self.by_size[len(words)])), Counter(shingles)
-                self.by_size[len(words)].append((item, counts))
+                self.by_size[len(words)].append(((item, text if item is None else ""), counts))
                 for shingle in counts:
                     self.known[len(shingle)][shingle].append(place)
                 self.vocabulary.update(words)
@@ -162,12 +165,13 @@ class BenchmarkIndex:
                     alike = similarity(Counter(part[at : at + window]), shingles)
                     if alike >= LEAST_SIMILARITY and alike > best.get(item, (0, 0.0))[1]:
                         best[item] = begin + int(at), alike
-        return [{"item_id": i, "first_word": a, "similarity": s} for i, (a, s) in sorted(best.items())]
+        ordered = sorted(best, key=lambda item: (item[0] is None, item[0] or 0, item[1]))
+        return [{"item_id": item[0], "first_word": best[item][0], "similarity": best[item][1]} for item in ordered]
 
 
 def _passes(benchmark: DataFrame) -> Iterator[BenchmarkIndex]:
     """Indexes over parts of the benchmark that each fit in memory."""
-    items = benchmark.where(F.col("item_id").isNotNull() & F.col("text").isNotNull())
+    items = benchmark.where(F.col("text").isNotNull())
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = 1 + size // PASS_BYTES
     for part in range(parts):
@@ -190,6 +194,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """One row for each document and benchmark item found in it: doc_id, item_id, first_word, similarity.
 
     Null and empty texts hold nothing; items without words are never found.
+    An item without an id is found like any other, with a null item_id.
     Repeated rows of ``docs`` give repeated rows.
     """
     found = None
