@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimflow.llm.pieces import Remembered, encode_lists, pieces
-from claimflow.llm.tables import text_of
+from claimflow.llm.tables import own_columns, text_of
 
 
 def byte_symbols() -> dict[str, int]:
@@ -117,6 +117,19 @@ def token_table(definition: str) -> pa.Array:
     return pa.array([tokens.get(i) for i in range(max(tokens) + 1)], pa.binary())
 
 
+def _decoded(lists: pa.ListArray, definition: str) -> pa.Array:
+    """The text of each list of ids; broken UTF-8 shows as replacement characters."""
+    # The tokens of all texts lie end to end, so a text is a slice of their bytes.
+    tokens = token_table(definition).take(lists.values)
+    ends = np.frombuffer(tokens.buffers()[1], np.int32)[: len(tokens) + 1]
+    cuts = pa.py_buffer(ends[lists.offsets.to_numpy()].tobytes())
+    texts = pa.Array.from_buffers(pa.binary(), len(lists), [None, cuts, tokens.buffers()[2]])
+    try:
+        return texts.cast(pa.string())
+    except pa.ArrowInvalid:
+        return pa.array([t.decode("utf-8", "replace") for t in texts.to_pylist()], pa.string())
+
+
 def encode(text: Column, definition: str) -> Column:
     """Token ids (array of int) of a text; no special tokens are added, those in the text are found.
 
@@ -135,31 +148,42 @@ def decode(ids: Column, definition: str) -> Column:
 
     @F.arrow_udf("string")
     def text(lists: pa.Array) -> pa.Array:
-        # The tokens of all texts lie end to end, so a text is a slice of their bytes.
-        tokens = token_table(definition).take(lists.values)
-        ends = np.frombuffer(tokens.buffers()[1], np.int32)[: len(tokens) + 1]
-        cuts = pa.py_buffer(ends[lists.offsets.to_numpy()].tobytes())
-        texts = pa.Array.from_buffers(pa.binary(), len(lists), [None, cuts, tokens.buffers()[2]])
-        try:
-            return texts.cast(pa.string())
-        except pa.ArrowInvalid:
-            return pa.array([t.decode("utf-8", "replace") for t in texts.to_pylist()], pa.string())
+        return _decoded(lists, definition)
 
     return text(ids)
 
 
+def encode_and_decode(text: Column, definition: str) -> Column:
+    """A struct of a text's ``token_ids`` and of the text ``decoded`` from them, each text encoded once."""
+
+    @F.arrow_udf("token_ids array<int>, decoded string")
+    def both(words: pa.Array) -> pa.Array:
+        ids = encode_lists(words, word_encoder(definition))
+        return pa.StructArray.from_arrays([ids, _decoded(ids, definition)], ["token_ids", "decoded"])
+
+    return both(pieces(text, vocabulary(definition).special))
+
+
 def encode_documents(docs: DataFrame, definition: str) -> DataFrame:
-    """The rows of ``docs`` with ``token_ids`` and ``n_tokens``; a null text has no tokens."""
-    coded = docs.withColumn("token_ids", encode(text_of(docs), definition))
-    return coded.withColumn("n_tokens", F.size("token_ids").cast("long"))
+    """The rows of ``docs`` with ``token_ids``, ``n_tokens`` and the text ``decoded`` from the ids.
+
+    A null text has no tokens and decodes to the empty text.  Columns of these names are replaced.
+    """
+    added = ("token_ids", "n_tokens", "decoded")
+    coded = docs.select(*own_columns(docs, *added), encode_and_decode(text_of(docs), definition).alias("_coded"))
+    return coded.select(
+        *own_columns(coded, "_coded"),
+        F.col("_coded.token_ids").alias("token_ids"),
+        F.size("_coded.token_ids").cast("long").alias("n_tokens"),
+        F.col("_coded.decoded").alias("decoded"),
+    )
 
 
 def round_trip(docs: DataFrame, definition: str) -> DataFrame:
     """Per document: number of tokens, digest of the ids, digest of the text decoded from them."""
-    coded = encode_documents(docs.select("doc_id", "text"), definition).select("doc_id", "n_tokens", "token_ids")
-    return coded.select(
+    return encode_documents(docs.select("doc_id", "text"), definition).select(
         "doc_id",
         "n_tokens",
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(decode(F.col("token_ids"), definition), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )

@@ -33,7 +33,7 @@ class Remembered:
     older goes, and with it the pieces that were not seen since.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list[list[int]]], most: int = 200_000):
+    def __init__(self, encode: Callable[[list[str]], list[list[int]]], most: int = 50_000):
         self.encode, self.most = encode, most
         self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}

@@ -18,7 +18,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from claimflow.llm.pieces import Remembered, encode_lists, pieces
@@ -49,16 +49,6 @@ def library_encoder(definition: str) -> Remembered:
     return Remembered(lambda words: [e.ids for e in encode(words, add_special_tokens=False)])
 
 
-def library_ids(text: Column, definition: str) -> Column:
-    """Token ids as the tokenizers library gives them; it encodes each distinct piece of a batch once."""
-
-    @F.arrow_udf("array<int>")
-    def coded(words: pa.Array) -> pa.Array:
-        return encode_lists(words, library_encoder(definition))
-
-    return coded(pieces(text, [t.content for t in library_tokenizer(definition).get_added_tokens_decoder().values()]))
-
-
 def pack(ids: np.ndarray) -> tuple[bytes, list[int]]:
     """Compressed byte planes of all blocks, and the offsets at which they end."""
     squeeze = zstandard.ZstdCompressor(level=3).compress
@@ -78,8 +68,8 @@ def unpack(planes: bytes, ends: list[int]) -> np.ndarray:
     return np.concatenate(blocks) if blocks else np.empty(0, "<u4")
 
 
-def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Chunk rows of one shard, from its documents in order."""
+def _chunks(batches: Iterator[pa.RecordBatch], definition: str) -> Iterator[pa.RecordBatch]:
+    """Chunk rows of one shard, from the pieces of its documents in order."""
     from pyspark import TaskContext
 
     shard, chunk = TaskContext.get().partitionId(), 0
@@ -95,9 +85,11 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(row, kinds)], names)
 
     for batch in batches:
-        for doc_id, ids in zip(batch["doc_id"].to_pylist(), batch["ids"]):
+        coded = encode_lists(batch["pieces"], library_encoder(definition))
+        ids, ends = coded.values.to_numpy(), coded.offsets.to_numpy()
+        for doc_id, a, b in zip(batch["doc_id"].to_pylist(), ends, ends[1:]):
             docs.append(doc_id)
-            parts.append(np.append(ids.values.to_numpy(), END).astype("<u4"))
+            parts.append(np.append(ids[a:b], END).astype("<u4"))
             size += len(parts[-1])
             if size >= CHUNK_IDS:
                 yield close()
@@ -113,12 +105,13 @@ def write_tokens(docs: DataFrame, definition: str, path: str) -> None:
     ordered by their text.
     """
     tie = F.xxhash64("text")
+    special = [t.content for t in library_tokenizer(definition).get_added_tokens_decoder().values()]
     (
         docs.select("doc_id", text_of(docs).alias("text"))
         .repartitionByRange(F.col("doc_id"), tie)
         .sortWithinPartitions("doc_id", tie)
-        .select("doc_id", library_ids(F.col("text"), definition).alias("ids"))
-        .mapInArrow(_chunks, CHUNKS)
+        .select("doc_id", pieces(F.col("text"), special).alias("pieces"))
+        .mapInArrow(lambda batches: _chunks(batches, definition), CHUNKS)
         .write.parquet(path)
     )
 
