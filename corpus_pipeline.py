@@ -14,9 +14,15 @@ from claimflow.llm.tables import stored, text_of
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without any letter; where no language can be learned, all others stay."""
-    found = language.identify(docs.select("doc_id", "lang", "text", F.struct(*docs.columns).alias("row")))
-    return found.where(~F.col("lang_pred").eqNullSafe(language.UNKNOWN)).select("row.*")
+    """Drop documents without any letter, null texts among them; ``lang`` becomes the language found.
+
+    Where no language can be learned, all others stay as they are.
+    """
+    rest = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"]).alias("row")
+    found = language.identify(docs.select("doc_id", "lang", "text", rest))
+    kept = found.where(~F.col("lang_pred").eqNullSafe(language.UNKNOWN))
+    changed = {"text": F.col("text"), "lang": F.coalesce("lang_pred", "lang")}
+    return kept.select(*[changed.get(c, F.col("row")[c]).alias(c) for c in docs.columns])
 
 
 def without_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,10 +43,12 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def encoded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of every document; ``exact`` tells whether they decode to its text."""
-    definition = tokenizer_definition()
-    coded = bpe.encode_documents(docs, definition)
-    exact = bpe.decode(F.col("token_ids"), definition) == text_of(docs)
+    """Token ids of every document; ``exact`` tells whether they decode to its text.
+
+    A null text has no tokens.  Of the documents' columns, doc_id, lang and source stay.
+    """
+    coded = bpe.encode_documents(docs.select("doc_id", "lang", "source", "text"), tokenizer_definition())
+    exact = F.col("decoded") == text_of(coded)
     return coded.select("doc_id", "lang", "source", "n_tokens", "token_ids", exact.alias("exact"))
 
 
