@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimflow.llm import benchmark, bpe, language, lines, quality, repeats, secrets, simhash, token_store
+from claimflow.llm import benchmark, bpe, codes, language, lines, pages, quality, repeats, secrets, simhash, token_store
 
 
 def documents(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -62,3 +62,13 @@ def token_files(spark: SparkSession, source_dir: str) -> DataFrame:
 def language_id(spark: SparkSession, source_dir: str) -> DataFrame:
     """The language of every document."""
     return language.language_report(documents(spark, source_dir))
+
+
+def page_text(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return pages.page_report(spark.read.parquet(f"{source_dir}/pages.parquet"))
+
+
+def vector_codes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A four-byte code for every embedding."""
+    return codes.code_report(spark.read.parquet(f"{source_dir}/embeddings.parquet"))
