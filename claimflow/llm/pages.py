@@ -61,7 +61,7 @@ DEPTH = 32
 LEAST_PAGES = 10
 
 PARSED = (
-    "title long, blocks array<struct<path:string,text:string,token:long,around:boolean>>, "
+    "title long, blocks array<struct<path:string,text:string,token:long>>, "
     "tokens array<struct<place:long,path:string,token:long,n:int,chars:long>>"
 )
 
@@ -168,16 +168,18 @@ class Page(HTMLParser):
 
 
 def parsed(html: str) -> dict:
-    """Title, blocks and tokens of a page, in the shape of ``PARSED``."""
+    """Title, blocks and tokens of a page, in the shape of ``PARSED``, without the texts that surround the article."""
     page = Page(html)
     chars: dict[str, int] = defaultdict(int)
     texts: dict[tuple[str, int], int] = defaultdict(int)
     blocks = []
     for path, text, around, links in page.blocks:
+        if around:
+            continue
         token = place(f"{path}\0{text}")
-        blocks.append({"path": path, "text": text, "token": token, "around": around})
+        blocks.append({"path": path, "text": text, "token": token})
         texts[path, token] += 1
-        chars[path] += 0 if around or links else len(text)
+        chars[path] += 0 if links else len(text)
     paths = {path: place(path) for path in {*page.elements, *chars}}
     tokens = [{"place": paths[p], "path": p, "token": None, "n": page.elements.get(p, 0), "chars": chars.get(p, 0)} for p in paths]
     tokens += [{"place": paths[p], "path": None, "token": t, "n": n, "chars": 0} for (p, t), n in texts.items()]
@@ -271,8 +273,9 @@ def main_text(pages: DataFrame) -> DataFrame:
     rest = F.struct(*own_columns(pages, "html", "text", "n_chars")).alias("row")
     read = pages.select(rest, host.alias("host"), parse(text_of(pages, "html")).alias("page"))
     read = stored(read.select("row", "host", "page.*"), "parsed-pages")
-    found = read.drop("title", "tokens").join(host_templates(read), "host", "left")
-    free = F.filter("blocks", lambda b: ~b.around & ~F.coalesce(F.array_contains("fixed", b.token), F.lit(False)))
+    # Read from a table, so that Spark knows the templates' size before it shuffles the pages.
+    found = read.drop("title", "tokens").join(stored(host_templates(read), "host-templates"), "host", "left")
+    free = F.filter("blocks", lambda b: ~F.coalesce(F.array_contains("fixed", b.token), F.lit(False)))
     found = found.withColumn("free", free)
     inside = F.filter("free", lambda b: F.startswith(F.concat(b.path, F.lit("/")), F.concat("article", F.lit("/"))))
     found = found.withColumn("inside", inside)
@@ -283,7 +286,7 @@ def main_text(pages: DataFrame) -> DataFrame:
 
 def parse_type() -> pa.DataType:
     """The Arrow type of ``PARSED``."""
-    block = pa.struct([("path", pa.string()), ("text", pa.string()), ("token", pa.int64()), ("around", pa.bool_())])
+    block = pa.struct([("path", pa.string()), ("text", pa.string()), ("token", pa.int64())])
     token = pa.struct([("place", pa.int64()), ("path", pa.string()), ("token", pa.int64()), ("n", pa.int32()), ("chars", pa.int64())])
     return pa.struct([("title", pa.int64()), ("blocks", pa.list_(block)), ("tokens", pa.list_(token))])
 
