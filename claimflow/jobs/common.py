@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from claimflow.operators import bronze, conform, marts
 from claimflow.schemas import CLAIMS, MEMBER_CLAIMS_SCHEMA, MEMBERS, PROVIDERS, SourceSpec
 from claimflow.sources.landed import read_landed_table, table_path
-from claimflow.sources.storage import stage
+from claimflow.sources.snapshots import SnapshotTable
+from claimflow.sources.storage import new_scratch_dir, stage
 
 
 def landed(spark: SparkSession, source_dir: str, spec: SourceSpec) -> DataFrame:
@@ -62,3 +63,10 @@ def layers(spark: SparkSession, source_dir: str, until: str | None = None) -> La
         members=bronze.load_bronze(landed_until(spark, source_dir, MEMBERS, until), MEMBERS),
         providers=bronze.load_bronze(landed_until(spark, source_dir, PROVIDERS, until), PROVIDERS),
     )
+
+
+def written(df: DataFrame, name: str, partition_by: str | None = None) -> DataFrame:
+    """Write a job's table to a new folder under ``spark.checkpoint.dir`` and read it back."""
+    table = SnapshotTable(df.sparkSession, new_scratch_dir(df.sparkSession, name), df.schema, partition_by)
+    table.write(df)
+    return table.read()

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimflow.jobs.common import layers
+from claimflow.jobs.common import layers, written
 from claimflow.operators import fraud
 
 
@@ -30,7 +30,8 @@ def fraud_amount_anomaly(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def fraud_flags(spark: SparkSession, source_dir: str) -> DataFrame:
-    return fraud.fraud_flags(_mc(spark, source_dir))
+    """The audit flags table."""
+    return written(fraud.fraud_flags(_mc(spark, source_dir)), "fraud-flags", "fraud_pattern")
 
 
 def fraud_summary(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -6,8 +6,8 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimflow.jobs.common import landed, layers
-from claimflow.operators import bronze, conform, marts, profiles, refresh, reports
+from claimflow.jobs.common import landed, layers, written
+from claimflow.operators import bronze, conform, history, marts, masking, profiles, refresh, reports
 from claimflow.schemas import CLAIMS, MEMBERS, PROVIDERS
 
 # Files landed up to this moment form the first load of the refresh scenarios.
@@ -16,17 +16,17 @@ FIRST_LOAD_UNTIL = "2026-04-30 23:59:59"
 
 def bronze_claims_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """Bronze claims: latest version of each claim over all landed files."""
-    return bronze.load_bronze(landed(spark, source_dir, CLAIMS), CLAIMS)
+    return written(layers(spark, source_dir).claims, "bronze-claims")
 
 
 def bronze_members_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """Bronze members: latest version of each member over all landed files."""
-    return bronze.load_bronze(landed(spark, source_dir, MEMBERS), MEMBERS)
+    return written(layers(spark, source_dir).members, "bronze-members")
 
 
 def bronze_providers_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """Bronze providers: latest version of each provider over all landed files."""
-    return bronze.load_bronze(landed(spark, source_dir, PROVIDERS), PROVIDERS)
+    return written(layers(spark, source_dir).providers, "bronze-providers")
 
 
 def bronze_merge_stats(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -46,36 +46,36 @@ def late_arrival_profile(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def claims_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
     """Bronze claims that silver drops, with the first rule each breaks."""
-    return conform.claims_rejects(bronze_claims_load(spark, source_dir))
+    return written(conform.claims_rejects(layers(spark, source_dir).claims), "claims-rejects")
 
 
 def profile_claims(spark: SparkSession, source_dir: str) -> DataFrame:
-    return profiles.profile_claims(bronze_claims_load(spark, source_dir))
+    return profiles.profile_claims(layers(spark, source_dir).claims)
 
 
 def profile_members(spark: SparkSession, source_dir: str) -> DataFrame:
-    return profiles.profile_members(bronze_members_load(spark, source_dir))
+    return profiles.profile_members(layers(spark, source_dir).members)
 
 
 def profile_providers(spark: SparkSession, source_dir: str) -> DataFrame:
-    return profiles.profile_providers(bronze_providers_load(spark, source_dir))
+    return profiles.profile_providers(layers(spark, source_dir).providers)
 
 
 def silver_member_claims(spark: SparkSession, source_dir: str) -> DataFrame:
     """Silver member_claims over all landed files."""
-    return layers(spark, source_dir).member_claims
+    return written(layers(spark, source_dir).member_claims, "member-claims", "claim_month")
 
 
 def silver_claim_quality_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
-    return layers(spark, source_dir).claim_quality_metrics
+    return written(layers(spark, source_dir).claim_quality_metrics, "claim-quality-metrics", "claim_month")
 
 
 def gold_monthly_cost_by_plan_state(spark: SparkSession, source_dir: str) -> DataFrame:
-    return layers(spark, source_dir).monthly
+    return written(layers(spark, source_dir).monthly, "monthly-cost", "claim_month")
 
 
 def gold_provider_specialty_summary(spark: SparkSession, source_dir: str) -> DataFrame:
-    return layers(spark, source_dir).specialty
+    return written(layers(spark, source_dir).specialty, "provider-specialty", "claim_month")
 
 
 def approx_monthly_distinct_members(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -151,3 +151,18 @@ def approx_top_providers(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def approx_billed_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.billed_quantiles(layers(spark, source_dir).member_claims)
+
+
+def claims_plan_at_service(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each silver claim with its member's plan and state on the service date."""
+    return history.plan_at_service(layers(spark, source_dir).member_claims, landed(spark, source_dir, MEMBERS))
+
+
+def paid_development_triangle(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Claims and paid total of each service month, as known after each month of landed files."""
+    return history.development_triangle(landed(spark, source_dir, CLAIMS))
+
+
+def deidentified_claims(spark: SparkSession, source_dir: str, secret: str = "example-only") -> DataFrame:
+    """Silver claims without names, cities, birth dates and member ids."""
+    return written(masking.deidentify(layers(spark, source_dir).member_claims, secret), "deidentified-claims", "claim_month")

@@ -7,19 +7,21 @@ cluster) and returns a DataFrame read back from the written tables.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
-from claimflow.jobs.common import landed
+from claimflow.jobs.common import landed, layers
 from claimflow.jobs.layers import FIRST_LOAD_UNTIL
-from claimflow.operators import adapter, quality
+from claimflow.operators import adapter, marts, merge, quality
 from claimflow.plans.warehouse import RefreshInterrupted, Warehouse
 from claimflow.schemas import CLAIMS, MEMBERS, PROVIDERS, SOURCES
 from claimflow.sources.landed import read_landed_csv, table_path
-from claimflow.sources.storage import new_scratch_dir
+from claimflow.sources.snapshots import SnapshotTable
+from claimflow.sources.storage import in_values, new_scratch_dir
 
 
 def new_warehouse(spark: SparkSession, purpose: str) -> Warehouse:
@@ -87,6 +89,40 @@ def warehouse_full_run(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def warehouse_incremental_run(spark: SparkSession, source_dir: str, mark: str = FIRST_LOAD_UNTIL) -> DataFrame:
+    """The everyday run over the files landed after ``mark``, on a warehouse built from those before; one row per stage."""
+    wh = build_until(spark, source_dir, mark, "incremental-run")
+    records = wh.run(_window(spark, source_dir, mark, None))
+    rows = [(r.stage, r.records_in, r.records_out, r.checks_failed) for r in records]
+    return spark.createDataFrame(rows, "stage string, records_in bigint, records_out bigint, checks_failed bigint")
+
+
+def merge_upsert(spark: SparkSession, source_dir: str, keys: tuple[str, ...] = ("member_id", "plan_id")) -> DataFrame:
+    """All landed members merged into one stored table, a row for each member and plan."""
+    columns = ["member_id", "plan_id", "full_name", "date_of_birth", "gender", "city", "state", "batch_file", "landed_at"]
+    members = landed(spark, source_dir, MEMBERS).select(*columns)
+    table = SnapshotTable(spark, new_scratch_dir(spark, "member-plans"), members.schema, "plan_id")
+    merge.upsert(table, members, list(keys))
+    return table.read()
+
+
+REPLACED_MONTHS = (dt.date(2025, 2, 1), dt.date(2026, 2, 1), dt.date(2026, 3, 1), None)
+
+
+def replace_partitions(spark: SparkSession, source_dir: str, mark: str = FIRST_LOAD_UNTIL,
+                       months: tuple[dt.date | None, ...] = REPLACED_MONTHS) -> DataFrame:
+    """Quality metrics built from the files up to ``mark``, with some months replaced by what all files say.
+
+    Of the months, the first only loses its old rows.
+    """
+    then = layers(spark, source_dir, until=mark).claim_quality_metrics
+    table = SnapshotTable(spark, new_scratch_dir(spark, "replaced-months"), then.schema, "claim_month")
+    table.write(then)
+    now = marts.claim_quality_metrics(layers(spark, source_dir).member_claims.where(in_values("claim_month", months[1:])))
+    table.replace(now, months)
+    return table.read()
+
+
 def _refreshed(spark: SparkSession, source_dir: str, purpose: str, mark: str) -> Warehouse:
     wh = build_until(spark, source_dir, mark, purpose)
     load_all(wh, _window(spark, source_dir, mark, None))

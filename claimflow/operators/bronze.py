@@ -14,9 +14,13 @@ Rows whose key is NULL cannot be matched by key and are matched by their hash
 instead, so the partitioning key is ``(key, hash when key is NULL)``.  That also
 spreads NULL-key rows over many tasks instead of one.
 
-An existing bronze table merges the same way: its rows enter the ordering as
-the earliest versions (their ``ingested_at`` is their landing time), so an
-incremental load gives exactly the result of a full load.
+The *state* of a bronze table also knows the latest file that carried each row's
+content.  Later files merge into the state as into the whole history, and only
+keys that they hold are worked through (:func:`merged_state`).  A file that
+landed before others which are already merged needs the history.
+
+A file is known by its name and landing time: a corrected file that arrives
+under an old name is a new file.
 """
 
 from __future__ import annotations
@@ -73,7 +77,7 @@ def change_log(versions: DataFrame, spec: SourceSpec) -> DataFrame:
     prev_hash = F.lag("record_hash").over(w)
     prev_file = F.lag("batch_file").over(w)
     annotated = keyed.withColumn("prev_hash", prev_hash).withColumn("prev_file", prev_file)
-    same_file = F.coalesce(F.col("prev_file") == F.col("batch_file"), F.lit(False))
+    same_file = F.coalesce((F.col("prev_file") == F.col("batch_file")) & (F.lag("landed_at").over(w) == F.col("landed_at")), F.lit(False))
     hash_differs = F.coalesce(F.col("prev_hash") != F.col("record_hash"), F.lit(True))
     return (
         annotated.withColumn("is_change", hash_differs)
@@ -93,20 +97,56 @@ def _fail_on_conflict(spec: SourceSpec, condition: Column) -> Column:
     return F.when(F.col("conflict"), F.raise_error(message)).otherwise(condition)
 
 
-def latest_versions(versions: DataFrame, spec: SourceSpec) -> DataFrame:
-    """One bronze row per key from hashed versions (landed rows, optionally
-    unioned with an existing bronze table)."""
-    log = change_log(versions, spec).filter(_fail_on_conflict(spec, F.col("is_change")))
+def changes(versions: DataFrame, spec: SourceSpec) -> DataFrame:
+    """The hashed versions that changed their key's content; two different ones in one file fail the job."""
+    return change_log(versions, spec).filter(_fail_on_conflict(spec, F.col("is_change")))
+
+
+def state(versions: DataFrame, spec: SourceSpec) -> DataFrame:
+    """One bronze row per key from hashed versions, with ``seen_at`` and ``seen_file``: the latest file that carried it."""
+    log = change_log(versions, spec)
     payload = F.struct(*spec.columns, "batch_file", "landed_at", "record_hash")
     order = F.struct("landed_at", "batch_file")
-    last = log.groupBy(*_merge_partition(spec)).agg(F.max_by(payload, order).alias("v"))
+    changed = _fail_on_conflict(spec, F.col("is_change"))
+    last = log.groupBy(*_merge_partition(spec)).agg(
+        F.max_by(payload, F.when(changed, order)).alias("v"), F.max(order).alias("seen")
+    )
     return last.select(
         *[F.col(f"v.{c}").alias(c) for c in spec.columns],
         F.col("v.batch_file").alias("source_file"),
         F.col("v.record_hash").alias("record_hash"),
         F.col("v.landed_at").alias("ingested_at"),
         F.lit(spec.name).alias("record_source"),
+        F.col("seen.landed_at").alias("seen_at"),
+        F.col("seen.batch_file").alias("seen_file"),
+    )
+
+
+def latest_versions(versions: DataFrame, spec: SourceSpec) -> DataFrame:
+    """One bronze row per key from hashed versions (landed rows, optionally
+    unioned with an existing bronze table)."""
+    return state(versions, spec).select(*spec.bronze_columns)
+
+
+def _merge_id(spec: SourceSpec) -> Column:
+    """The key as one text, or the row's hash where the key is null."""
+    return F.coalesce(F.concat(F.lit("key "), F.col(spec.key)), F.concat(F.lit("hash "), F.col("record_hash")))
+
+
+def merged_state(known: DataFrame, versions: DataFrame, spec: SourceSpec) -> DataFrame:
+    """The state ``known`` after hashed ``versions`` from files that landed after all that it has seen.
+
+    Rows whose keys don't come again pass by; with few versions Spark need not shuffle them.
+    """
+    files = F.array(
+        F.struct(F.col("source_file").alias("batch_file"), F.col("ingested_at").alias("landed_at")),
+        F.struct(F.col("seen_file").alias("batch_file"), F.col("seen_at").alias("landed_at")),
     )
+    known = known.withColumn("_id", _merge_id(spec))
+    ids = versions.select(_merge_id(spec).alias("_id")).distinct()
+    again = known.join(ids, "_id", "left_semi").select(*spec.columns, "record_hash", F.explode(files).alias("f"))
+    again = again.select(*spec.columns, "f.batch_file", "f.landed_at", "record_hash")
+    return known.join(ids, "_id", "left_anti").drop("_id").unionByName(state(again.unionByName(versions.select(*again.columns)), spec))
 
 
 def load_bronze(landed: DataFrame, spec: SourceSpec, existing: DataFrame | None = None) -> DataFrame:

@@ -1,10 +1,10 @@
 """The claims warehouse on storage: bronze, silver and gold tables under one root.
 
-Layout (all Parquet):
+Layout:
 
-* ``bronze/<source>``: every landed row with its hash and load, only ever appended to,
-  so a load writes what its files hold; the current version of each key is
-  derived on reading, so files may come late, again or in any order;
+* ``bronze/<source>/landed``: every landed row with its hash, a partition for each load;
+* ``bronze/<source>/current``: the latest version of each key after the loads it names.
+  Later loads are merged on reading, until there are enough of them to write it anew;
 * ``silver/member_claims``, ``silver/claim_quality_metrics`` and the gold
   marts, partitioned by ``claim_month`` (NULL months included), so a refresh
   rewrites only impacted months;
@@ -12,16 +12,17 @@ Layout (all Parquet):
 * ``state/``: pending months, refresh intent and refreshed loads (append-only logs);
 * ``quality/<layer>/<table>``: quality reports; ``runs``: the run log.
 
-Impacted months are recorded before any table changes and cleared only after
-every table depending on them is written, and a silver refresh that did not
-finish is repeated from the same high-water mark.  A crash while a month's
-files are being swapped can leave that month incomplete; ``build_silver``
-restores it.
+All tables but the logs are :class:`~claimflow.sources.snapshots.SnapshotTable`
+tables, which change all at once.  Impacted months are recorded before any table
+changes and cleared only after every table depending on them is written, and a
+silver refresh that did not finish is repeated from the same high-water mark.
+So a run that was stopped anywhere is mended by the next one.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import json
 import os
 import time
 import uuid
@@ -45,11 +46,16 @@ from claimflow.schemas import (
     SPECIALTY_SUMMARY_SCHEMA,
     SourceSpec,
 )
-from claimflow.sources.storage import in_values, read_table, replace_partitions, stage, write_table
+from claimflow.sources.snapshots import SnapshotTable
+from claimflow.sources.storage import in_values, read_table, stage
 
 SILVER_METRICS = "silver_metrics"
 GOLD = "gold"
 LAYERS = ("bronze", "silver", "gold")
+#: Name of loads with files that landed before others which were loaded earlier.
+LATE = "late-"
+#: Loads after which the current version of a bronze table is written anew.
+COMPACT_AFTER = 16
 
 
 def _now() -> dt.datetime:
@@ -96,19 +102,37 @@ class Warehouse:
     def path(self, *parts: str) -> str:
         return os.path.join(self.root, *parts)
 
+    def _landed(self, spec: SourceSpec) -> SnapshotTable:
+        schema = StructType([*spec.landed_schema.fields, StructField("record_hash", StringType()), StructField("load_id", StringType())])
+        return SnapshotTable(self.spark, self.path("bronze", spec.name, "landed"), schema, "load_id")
+
+    def _current(self, spec: SourceSpec) -> SnapshotTable:
+        schema = StructType([*spec.bronze_schema.fields, StructField("seen_at", TimestampType()), StructField("seen_file", StringType())])
+        return SnapshotTable(self.spark, self.path("bronze", spec.name, "current"), schema)
+
+    def _table(self, layer: str, name: str, schema: StructType, partition_by: str | None = "claim_month") -> SnapshotTable:
+        return SnapshotTable(self.spark, self.path(layer, name), schema, partition_by)
+
     def versions(self, spec: SourceSpec) -> DataFrame | None:
-        """All landed rows of a source with their hashes and the load that brought them.
+        """All landed rows of a source with their hashes and the load that brought them."""
+        return self._landed(spec).read()
 
-        Rows stored before loads had ids have a null ``load_id``.
-        """
-        landing = [StructField("batch_file", StringType()), StructField("landed_at", TimestampType()),
-                   StructField("record_hash", StringType()), StructField("load_id", StringType())]
-        return read_table(self.spark, self.path("bronze", spec.name), StructType([*spec.schema.fields, *landing]))
+    def _new_since(self, spec: SourceSpec) -> list[str]:
+        """Loads that the stored current version does not hold."""
+        return sorted(set(self._landed(spec).values()) - set(json.loads(self._current(spec).note() or "[]")))
+
+    def _state(self, spec: SourceSpec) -> DataFrame | None:
+        versions, known, new = self.versions(spec), self._current(spec).read(), self._new_since(spec)
+        if versions is None or (known is not None and not new):
+            return known
+        if known is None or any(load.startswith(LATE) for load in new):
+            return bronze.state(versions, spec)
+        return bronze.merged_state(known, versions.filter(F.col("load_id").isin(new)), spec)
 
     def bronze(self, spec: SourceSpec) -> DataFrame | None:
         """The latest version of each key."""
-        stored = self.versions(spec)
-        return None if stored is None else bronze.latest_versions(stored, spec)
+        state = self._state(spec)
+        return None if state is None else state.select(*spec.bronze_columns)
 
     def bronze_tables(self) -> tuple[DataFrame, DataFrame, DataFrame]:
         tables = [self.bronze(s) for s in (CLAIMS, MEMBERS, PROVIDERS)]
@@ -116,25 +140,24 @@ class Warehouse:
             raise RuntimeError("bronze tables are missing; load bronze first")
         return tables[0], tables[1], tables[2]
 
-    def _new_loads(self) -> list[str | None]:
+    def _new_loads(self) -> list[str]:
         """Bronze loads that silver does not reflect yet."""
-        tables = [self.versions(s) for s in (CLAIMS, MEMBERS, PROVIDERS)]
-        return self.loads.missing([t for t in tables if t is not None])
+        return self.loads.missing([load for s in (CLAIMS, MEMBERS, PROVIDERS) for load in self._landed(s).values()])
 
     def member_claims(self) -> DataFrame | None:
-        return read_table(self.spark, self.path("silver", "member_claims"), MEMBER_CLAIMS_SCHEMA)
+        return self._table("silver", "member_claims", MEMBER_CLAIMS_SCHEMA).read()
 
     def claim_quality_metrics(self) -> DataFrame | None:
-        return read_table(self.spark, self.path("silver", "claim_quality_metrics"), CLAIM_QUALITY_METRICS_SCHEMA)
+        return self._table("silver", "claim_quality_metrics", CLAIM_QUALITY_METRICS_SCHEMA).read()
 
     def claims_rejects(self) -> DataFrame | None:
-        return read_table(self.spark, self.path("silver", "claims_rejects"), CLAIMS_REJECTS_SCHEMA)
+        return self._table("silver", "claims_rejects", CLAIMS_REJECTS_SCHEMA, None).read()
 
     def monthly(self) -> DataFrame | None:
-        return read_table(self.spark, self.path("gold", "monthly_cost_by_plan_state"), MONTHLY_COST_SCHEMA)
+        return self._table("gold", "monthly_cost_by_plan_state", MONTHLY_COST_SCHEMA).read()
 
     def specialty(self) -> DataFrame | None:
-        return read_table(self.spark, self.path("gold", "provider_specialty_summary"), SPECIALTY_SUMMARY_SCHEMA)
+        return self._table("gold", "provider_specialty_summary", SPECIALTY_SUMMARY_SCHEMA).read()
 
     # --------------------------------------------------------------- bronze
 
@@ -142,14 +165,33 @@ class Warehouse:
         """Add landed files to a bronze table.
 
         Loading a file again changes nothing, and the order of loads does not
-        matter.  Conflicting rows for one key within one file fail the load
-        before anything is written.
+        matter.  A corrected file may come under its old name, with its own landing time.
+        Conflicting rows for one key within one file, also if a part of the file
+        was loaded before, fail the load before anything is written.
         """
         incoming = bronze.hashed(landed, spec)
-        conflict = bronze.change_log(incoming, spec).filter("conflict").select(spec.key, "batch_file").first()
+        order = F.struct("landed_at", "batch_file")
+        first = incoming.agg(F.min(order).alias("first")).first()["first"]
+        if first is None:
+            return
+        stored, late = self.versions(spec), False
+        together = incoming
+        if stored is not None:
+            files = incoming.select("batch_file", "landed_at").distinct()
+            together = incoming.unionByName(stored.drop("load_id").join(files, ["batch_file", "landed_at"], "left_semi"))
+            late = tuple(first) <= tuple(stored.agg(F.max(order).alias("last")).first()["last"])
+        conflict = bronze.change_log(together, spec).filter("conflict").select(spec.key, "batch_file").first()
         if conflict is not None:
             raise bronze.ConflictingRowsError(f"conflicting {spec.name} rows for {spec.key} {conflict[0]} in file {conflict[1]}")
-        incoming.withColumn("load_id", F.lit(uuid.uuid4().hex)).write.mode("append").parquet(self.path("bronze", spec.name))
+        load_id = (LATE if late else "") + uuid.uuid4().hex
+        self._landed(spec).replace(incoming.withColumn("load_id", F.lit(load_id)), [load_id])
+        new = self._new_since(spec)
+        if late or stored is None or len(new) >= COMPACT_AFTER:
+            self.compact_bronze(spec)
+
+    def compact_bronze(self, spec: SourceSpec) -> None:
+        """Write the current version of a bronze table anew, with all loads."""
+        self._current(spec).write(self._state(spec), json.dumps(sorted(self._landed(spec).values())))
 
     # --------------------------------------------------------------- silver
 
@@ -161,59 +203,52 @@ class Warehouse:
     def _build_member_claims(self) -> None:
         loads = self._new_loads()
         claims, members, providers = self.bronze_tables()
-        mc = conform.member_claims(claims, members, providers)
-        write_table(mc, self.path("silver", "member_claims"), partition_by="claim_month")
-        write_table(conform.claims_rejects(claims), self.path("silver", "claims_rejects"))
+        self._table("silver", "member_claims", MEMBER_CLAIMS_SCHEMA).write(conform.member_claims(claims, members, providers))
+        self._table("silver", "claims_rejects", CLAIMS_REJECTS_SCHEMA, None).write(conform.claims_rejects(claims))
         self.loads.add(loads)
 
     def _build_metrics(self) -> None:
-        self._write_metrics(None)
+        self._table("silver", "claim_quality_metrics", CLAIM_QUALITY_METRICS_SCHEMA).write(marts.claim_quality_metrics(self.member_claims()))
         self.pending.clear(SILVER_METRICS)
 
-    def _write_metrics(self, months: list | None) -> None:
-        mc = self.member_claims()
-        path = self.path("silver", "claim_quality_metrics")
-        if months is None or self.claim_quality_metrics() is None:
-            write_table(marts.claim_quality_metrics(mc), path, partition_by="claim_month")
-            return
-        metrics = marts.claim_quality_metrics(mc.filter(in_values("claim_month", months)))
-        staged = stage(self.spark, metrics, CLAIM_QUALITY_METRICS_SCHEMA, "metrics")
-        replace_partitions(self.spark, staged, path, "claim_month", months, CLAIM_QUALITY_METRICS_SCHEMA)
-
     def refresh_silver(self, stop_after: str | None = None) -> list:
-        """Incremental silver refresh; returns the months it rewrote.
+        """Incremental silver refresh; returns the months it rewrote."""
+        months, _ = self._refresh_member_claims()
+        if stop_after == "merge":
+            raise RefreshInterrupted("silver refresh stopped after the member_claims merge")
+        self._refresh_metrics()
+        return months
+
+    def _refresh_member_claims(self) -> tuple[list, int]:
+        """Bring member_claims up to date; returns the months rewritten and the number of impacted claims.
 
         Steps: high-water mark (or the mark of an unfinished refresh),
         impacted claims (also those that a late file brought), their rebuilt rows, impacted months (recorded as
         pending before any write), merge by claim id into those months (a
-        claim corrected into invalid values leaves silver), rejects, metrics
-        for every month still pending, then the loads are recorded and the
-        intent is closed.
+        claim corrected into invalid values leaves silver), rejects; then the loads are
+        recorded and the intent is closed.
         """
         silver = self.member_claims()
         if silver is None:
-            self.build_silver()
-            months = [r[0] for r in self.member_claims().select("claim_month").distinct().collect()]
-            self.pending.add(months, [GOLD])
-            return months
+            self._build_member_claims()
+            months = self._table("silver", "member_claims", MEMBER_CLAIMS_SCHEMA).values()
+            self.pending.add(months, [SILVER_METRICS, GOLD])
+            return months, self.bronze(CLAIMS).count()
         loads = self._new_loads()
         claims, members, providers = self.bronze_tables()
         unfinished, mark = self.intent.pending()
         if not unfinished:
+            if not loads:
+                return [], 0
             mark = refresh.high_watermark(silver).collect()[0]["watermark"]
             self.intent.open(mark)
         impacted = refresh.impacted_claim_ids(claims, members, providers, mark)
         if mark is not None and loads:
             late = [refresh.late_rows(self.versions(s), loads, mark) for s in (CLAIMS, MEMBERS, PROVIDERS)]
             impacted = impacted.unionByName(refresh.claims_of(claims, *late)).distinct()
-        ids = stage(
-            self.spark,
-            impacted,
-            StructType([StructField("claim_id", CLAIMS.schema["claim_id"].dataType)]),
-            "impacted-ids",
-        )
-        months: list = []
-        if not ids.isEmpty():
+        ids = stage(self.spark, impacted, StructType([CLAIMS.schema["claim_id"]]), "impacted-ids")
+        count, months = ids.count(), []
+        if count:
             rows = stage(
                 self.spark,
                 conform.member_claims(claims.join(ids, "claim_id", "left_semi"), members, providers),
@@ -223,19 +258,25 @@ class Warehouse:
             months = [r[0] for r in refresh.impacted_months(silver, rows, ids).collect()]
             self.pending.add(months, [SILVER_METRICS, GOLD])
             kept = silver.filter(in_values("claim_month", months)).join(ids, "claim_id", "left_anti")
-            merged = stage(self.spark, kept.unionByName(rows), MEMBER_CLAIMS_SCHEMA, "silver-merge")
-            replace_partitions(self.spark, merged, self.path("silver", "member_claims"), "claim_month", months,
-                               MEMBER_CLAIMS_SCHEMA)
+            self._table("silver", "member_claims", MEMBER_CLAIMS_SCHEMA).replace(kept.unionByName(rows), months)
         self._refresh_rejects(claims, ids)
-        if stop_after == "merge":
-            raise RefreshInterrupted("silver refresh stopped after the member_claims merge")
-        pending_metrics = self.pending.current(SILVER_METRICS)
-        if pending_metrics:
-            self._write_metrics(pending_metrics)
-            self.pending.clear(SILVER_METRICS)
         self.loads.add(loads)
         self.intent.close()
-        return months
+        return months, count
+
+    def _refresh_metrics(self) -> int:
+        """Recompute the metrics of pending months; returns the number of claims in them."""
+        table = self._table("silver", "claim_quality_metrics", CLAIM_QUALITY_METRICS_SCHEMA)
+        months = self.pending.current(SILVER_METRICS)
+        if not table.exists():
+            self._build_metrics()
+            return self.member_claims().count()
+        if not months:
+            return 0
+        claims = self.member_claims().filter(in_values("claim_month", months))
+        table.replace(marts.claim_quality_metrics(claims), months)
+        self.pending.clear(SILVER_METRICS)
+        return claims.count()
 
     def _refresh_rejects(self, claims: DataFrame, ids: DataFrame) -> None:
         """Replace the rejects of impacted claims, and all those without a claim id."""
@@ -244,8 +285,7 @@ class Warehouse:
         fresh = conform.claims_rejects(changed)
         if old is not None:
             fresh = old.filter("claim_id IS NOT NULL").join(ids, "claim_id", "left_anti").unionByName(fresh)
-        staged = stage(self.spark, fresh, CLAIMS_REJECTS_SCHEMA, "rejects")
-        write_table(staged, self.path("silver", "claims_rejects"))
+        self._table("silver", "claims_rejects", CLAIMS_REJECTS_SCHEMA, None).write(fresh)
 
     # ----------------------------------------------------------------- gold
 
@@ -254,36 +294,55 @@ class Warehouse:
         self._build_specialty()
 
     def _build_monthly(self) -> None:
-        write_table(marts.monthly_cost_by_plan_state(self.member_claims()),
-                    self.path("gold", "monthly_cost_by_plan_state"), partition_by="claim_month")
+        self._table("gold", "monthly_cost_by_plan_state", MONTHLY_COST_SCHEMA).write(marts.monthly_cost_by_plan_state(self.member_claims()))
 
     def _build_specialty(self) -> None:
-        write_table(marts.provider_specialty_summary(self.member_claims()),
-                    self.path("gold", "provider_specialty_summary"), partition_by="claim_month")
+        self._table("gold", "provider_specialty_summary", SPECIALTY_SUMMARY_SCHEMA).write(
+            marts.provider_specialty_summary(self.member_claims()))
         self.pending.clear(GOLD)
 
     def refresh_gold(self) -> list:
         """Recompute the pending months of both gold tables (or, with none
         pending, the months silver touched after gold last saw them)."""
-        monthly = self.monthly()
-        if monthly is None or self.specialty() is None:
+        if self.monthly() is None or self.specialty() is None:
             self.build_gold()
             return []
-        months = self.pending.current(GOLD)
-        if not months:
+        months = self._gold_months()
+        self._refresh_monthly()
+        self._refresh_specialty()
+        return months
+
+    def _gold_months(self) -> list:
+        """Months that gold has to recompute; they stay pending until both gold tables have them."""
+        months, monthly = self.pending.current(GOLD), self.monthly()
+        if not months and monthly is not None:
             months = [r[0] for r in refresh.stale_months(self.member_claims(), monthly).collect()]
-        if not months:
-            return []
-        mc = self.member_claims().filter(in_values("claim_month", months))
-        for name, build, schema in (
-            ("monthly_cost_by_plan_state", marts.monthly_cost_by_plan_state, MONTHLY_COST_SCHEMA),
-            ("provider_specialty_summary", marts.provider_specialty_summary, SPECIALTY_SUMMARY_SCHEMA),
-        ):
-            staged = stage(self.spark, build(mc), schema, f"gold-{name}")
-            replace_partitions(self.spark, staged, self.path("gold", name), "claim_month", months, schema)
-        self.pending.clear(GOLD)
+            self.pending.add(months, [GOLD])
         return months
 
+    def _refresh_monthly(self) -> int:
+        return self._refresh_mart("monthly_cost_by_plan_state", MONTHLY_COST_SCHEMA, marts.monthly_cost_by_plan_state, self._gold_months())
+
+    def _refresh_specialty(self) -> int:
+        """The last gold table: with it, no month is pending any more."""
+        months = self.pending.current(GOLD)
+        count = self._refresh_mart("provider_specialty_summary", SPECIALTY_SUMMARY_SCHEMA, marts.provider_specialty_summary, months)
+        if months:
+            self.pending.clear(GOLD)
+        return count
+
+    def _refresh_mart(self, name: str, schema: StructType, build, months: list) -> int:
+        """Recompute some months of a gold table, or all if it is new; returns the number of claims read."""
+        table, claims = self._table("gold", name, schema), self.member_claims()
+        if not table.exists():
+            table.write(build(claims))
+            return claims.count()
+        if not months:
+            return 0
+        claims = claims.filter(in_values("claim_month", months))
+        table.replace(build(claims), months)
+        return claims.count()
+
     # ------------------------------------------------------------ catch-up
 
     def catch_up(self, landed: dict[str, DataFrame], days: list[dt.date] | None = None) -> list[dt.date]:
@@ -310,30 +369,29 @@ class Warehouse:
 
     # ------------------------------------------------------- quality gates
 
-    def _as_stored(self, layer: str, table: str, schema: StructType) -> DataFrame | None:
-        """A table with the columns that its files have, so that a check can find wrong ones.
+    def _as_stored(self, table: SnapshotTable, df: DataFrame | None, extra: tuple[str, ...] = ()) -> DataFrame | None:
+        """``df``, or a table with the columns that the newest files have, if they aren't those of the schema.
 
-        Partition columns live in folder names, so their place is not compared.
+        Partition columns live in folder names and ``extra`` ones are internal, so their place is not compared.
         """
-        files = read_table(self.spark, self.path(layer, table))
-        if files is None:
-            return None
-        stored = [c for c in files.columns if c != "claim_month"]
-        if stored != [c for c in schema.names if c != "claim_month"]:
-            return files
-        return read_table(self.spark, self.path(layer, table), schema)
+        hidden = {table.partition_by, *extra}
+        stored = [c for c in table.stored_columns() if c not in hidden]
+        if df is None or stored == [c for c in table.schema.names if c not in hidden]:
+            return df
+        return self.spark.createDataFrame([], StructType([StructField(c, StringType()) for c in stored]))
 
     def gate(self, layer: str, mode: str | None = None) -> DataFrame:
-        tables = {
-            "bronze": lambda: dict(zip(("claims", "members", "providers"), self.bronze_tables())),
-            "silver": lambda: {"member_claims": self._as_stored("silver", "member_claims", MEMBER_CLAIMS_SCHEMA),
-                               "claim_quality_metrics": self._as_stored("silver", "claim_quality_metrics",
-                                                                        CLAIM_QUALITY_METRICS_SCHEMA)},
-            "gold": lambda: {"monthly_cost_by_plan_state": self._as_stored("gold", "monthly_cost_by_plan_state",
-                                                                           MONTHLY_COST_SCHEMA),
-                             "provider_specialty_summary": self._as_stored("gold", "provider_specialty_summary",
-                                                                           SPECIALTY_SUMMARY_SCHEMA)},
-        }[layer]()
+        """Check a layer's tables and store the reports; see :func:`claimflow.operators.quality.quality_gate`."""
+        if layer == "bronze":
+            tables = dict(zip(("claims", "members", "providers"), self.bronze_tables()))
+            tables = {s.name: self._as_stored(self._current(s), tables[s.name], ("seen_at", "seen_file")) for s in (CLAIMS, MEMBERS, PROVIDERS)}
+        else:
+            schemas = {
+                "silver": {"member_claims": MEMBER_CLAIMS_SCHEMA, "claim_quality_metrics": CLAIM_QUALITY_METRICS_SCHEMA},
+                "gold": {"monthly_cost_by_plan_state": MONTHLY_COST_SCHEMA, "provider_specialty_summary": SPECIALTY_SUMMARY_SCHEMA},
+            }[layer]
+            stored = {name: self._table(layer, name, schema) for name, schema in schemas.items()}
+            tables = {name: self._as_stored(table, table.read()) for name, table in stored.items()}
         return quality.quality_gate(self.spark, layer, tables, self.path("quality"), mode or self.gate_mode)
 
     # ----------------------------------------------------------------- runs
@@ -344,45 +402,60 @@ class Warehouse:
 
     def run(self, landed: dict[str, DataFrame], layers: tuple[str, ...] = LAYERS, incremental: bool = True,
             pipeline_name: str = "claims_warehouse") -> list[StageRecord]:
-        """Run some or all layers, each followed by row counts and its quality gate.
+        """Run some or all layers, each followed by its quality gate.
 
         An incremental run refreshes what the landed files changed; otherwise
-        silver and gold are built anew.  One run record is appended to the run
-        log, also when a stage fails: that stage then has its error and time.
+        silver and gold are built anew.  Every table is a stage with its own work, rows
+        read and stored, time and errors.  One run record is appended to the run
+        log, also when a stage fails.  Unless the gate only warns, failed checks
+        fail the stages of their tables, and later layers don't run.
         """
+
+        def load(spec: SourceSpec) -> int:
+            self.load_bronze(spec, landed[spec.name])
+            return landed[spec.name].count()
+
+        def build(work, source) -> int:
+            work()
+            return source().count()
+
         steps: dict[str, list[tuple]] = {
-            "bronze": [(f"bronze.{s.name}", lambda s=s: self.load_bronze(s, landed[s.name]),
-                        lambda s=s: landed[s.name], lambda s=s: self.bronze(s)) for s in (CLAIMS, MEMBERS, PROVIDERS)],
-            "silver": [("silver.member_claims", self.refresh_silver if incremental else self._build_member_claims,
-                        lambda: self.bronze(CLAIMS), self.member_claims),
-                       ("silver.claim_quality_metrics", (lambda: None) if incremental else self._build_metrics,
-                        self.member_claims, self.claim_quality_metrics)],
-            "gold": [("gold.monthly_cost_by_plan_state", self.refresh_gold if incremental else self._build_monthly,
-                      self.member_claims, self.monthly),
-                     ("gold.provider_specialty_summary", (lambda: None) if incremental else self._build_specialty,
-                      self.member_claims, self.specialty)],
+            "bronze": [(f"bronze.{s.name}", lambda s=s: load(s), lambda s=s: self.bronze(s)) for s in (CLAIMS, MEMBERS, PROVIDERS)],
+            "silver": [
+                ("silver.member_claims", (lambda: self._refresh_member_claims()[1]) if incremental
+                 else lambda: build(self._build_member_claims, lambda: self.bronze(CLAIMS)), self.member_claims),
+                ("silver.claim_quality_metrics", self._refresh_metrics if incremental
+                 else lambda: build(self._build_metrics, self.member_claims), self.claim_quality_metrics),
+            ],
+            "gold": [
+                ("gold.monthly_cost_by_plan_state", self._refresh_monthly if incremental
+                 else lambda: build(self._build_monthly, self.member_claims), self.monthly),
+                ("gold.provider_specialty_summary", self._refresh_specialty if incremental
+                 else lambda: build(self._build_specialty, self.member_claims), self.specialty),
+            ],
         }
         started, run_id = _now(), uuid.uuid4().hex[:16]
         records: list[StageRecord] = []
         status = "failed"
         try:
             for layer in layers:
-                for name, work, source, target in steps[layer]:
-                    self._timed(records, name, work, source, target)
+                for name, work, target in steps[layer]:
+                    self._timed(records, name, work, target)
                 self._apply_gate(layer, records[-len(steps[layer]):])
             status = "success"
         finally:
             self._log_run(run_id, pipeline_name, "all" if layers == LAYERS else ",".join(layers), started, status, records)
         return records
 
-    def _timed(self, records: list[StageRecord], name: str, work, source, target) -> None:
+    def _timed(self, records: list[StageRecord], name: str, work, target) -> None:
         """Run one stage and count its rows; its record is in ``records`` even if it fails."""
         rec = StageRecord(name, _now())
         records.append(rec)
         t0 = time.perf_counter()
         try:
-            work()
-            rec.records_in, rec.records_out = source().count(), target().count()
+            rec.records_in = work()
+            stored = target()
+            rec.records_out = 0 if stored is None else stored.count()
             rec.records_dropped = max(0, rec.records_in - rec.records_out)
         except Exception as err:
             rec.fail(err)
@@ -392,20 +465,26 @@ class Warehouse:
             rec.duration_seconds = round(time.perf_counter() - t0, 3)
 
     def _apply_gate(self, layer: str, recs: list[StageRecord]) -> None:
-        """Check a layer's tables; the time counts for its last stage, as does a failed gate."""
+        """Check a layer's tables; failed checks count for their table's stage, the time for the last one."""
         t0 = time.perf_counter()
         try:
-            results = self.gate(layer)
-            failed = {r["table_name"]: r["n"] for r in results.filter(~F.col("success"))
-                      .groupBy("table_name").agg(F.count(F.lit(1)).alias("n")).collect()}
+            results = self.gate(layer, "off" if self.gate_mode == "off" else "warn")
+            failed = {r["table_name"]: (r["n"], r["types"]) for r in results.filter(~F.col("success")).groupBy("table_name").agg(
+                F.count(F.lit(1)).alias("n"), F.array_sort(F.collect_set("check_type")).alias("types")).collect()}
+            errors = []
             for rec in recs:
-                rec.checks_failed = int(failed.get(rec.stage.split(".", 1)[1], 0))
+                rec.checks_failed, types = failed.get(rec.stage.split(".", 1)[1], (0, []))
+                if rec.checks_failed and self.gate_mode == "enforce":
+                    errors.append(f"{rec.stage}: {', '.join(types)}")
+                    rec.fail(quality.QualityGateError(f"data quality checks failed: {errors[-1]}"))
         except Exception as err:
             recs[-1].fail(err)
             raise
         finally:
             recs[-1].finished_at = _now()
             recs[-1].duration_seconds = round(recs[-1].duration_seconds + time.perf_counter() - t0, 3)
+        if errors:
+            raise quality.QualityGateError(f"data quality checks failed: {'; '.join(errors)}")
 
     def _log_run(self, run_id: str, name: str, layer: str, started: dt.datetime, status: str,
                  records: list[StageRecord]) -> None:

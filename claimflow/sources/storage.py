@@ -1,12 +1,4 @@
-"""Table storage on plain Parquet.
-
-There is no transactional table format here, so updates are expressed with
-Spark's own writers: new content is always written to a staging location
-first (a plan must never overwrite the files it is reading), and then either
-replaces the whole table or, for month-partitioned tables, only the listed
-partitions through dynamic partition overwrite.  A listed partition that ends
-up with no rows is overwritten with an empty file set so it reads as empty.
-"""
+"""Folders for intermediate tables, and reading Parquet tables that may not exist yet."""
 
 from __future__ import annotations
 
@@ -20,8 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-
 
 def scratch_root(spark: SparkSession) -> str:
     """The shared folder for intermediate tables: ``spark.checkpoint.dir``.
@@ -63,18 +53,6 @@ def read_table(spark: SparkSession, path: str, schema: StructType | None = None)
     return df
 
 
-def table_exists(spark: SparkSession, path: str) -> bool:
-    return read_table(spark, path) is not None
-
-
-def write_table(df: DataFrame, path: str, partition_by: str | None = None) -> None:
-    """Write a whole table, replacing any previous content."""
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(partition_by)
-    writer.parquet(path)
-
-
 def stage(spark: SparkSession, df: DataFrame, schema: StructType, purpose: str) -> DataFrame:
     """Materialise ``df`` in a new scratch folder and return a reader over it.
 
@@ -86,48 +64,6 @@ def stage(spark: SparkSession, df: DataFrame, schema: StructType, purpose: str)
     return spark.read.schema(schema).parquet(path).select(*[f.name for f in schema.fields])
 
 
-def partition_literal(value: object) -> str:
-    if value is None:
-        return NULL_PARTITION
-    if isinstance(value, (dt.date, dt.datetime)):
-        return value.isoformat()
-    return str(value)
-
-
-def replace_partitions(
-    spark: SparkSession,
-    staged: DataFrame,
-    path: str,
-    column: str,
-    values: Iterable[object],
-    schema: StructType,
-) -> None:
-    """Make the listed partitions of a table hold exactly the rows of ``staged``.
-
-    ``staged`` must already be materialised apart from the target (see
-    :func:`stage`) and must only hold rows of the listed partitions.  Spark's
-    dynamic partition overwrite replaces each partition present in
-    ``staged``; each listed partition without rows is overwritten by an empty
-    write so that it reads back empty.  Partitions not listed are untouched.
-    """
-    values = list(values)
-    (
-        staged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(column)
-        .parquet(path)
-    )
-    present = {r[0] for r in staged.select(column).distinct().collect()}
-    data_schema = StructType([f for f in schema.fields if f.name != column])
-    for value in values:
-        if value in present:
-            continue
-        target = os.path.join(path, f"{column}={partition_literal(value)}")
-        if not table_exists(spark, target):
-            continue
-        spark.createDataFrame([], data_schema).write.mode("overwrite").parquet(target)
-
-
 def in_values(column: str, values: Iterable[object]):
     """Predicate ``column IN values`` in which a NULL value matches NULL rows."""
     values = list(values)

@@ -7,7 +7,7 @@ import pytest
 from claimflow.jobs import sql as refsql
 from tests.compare import compare, duck
 
-JOB_MODULES = ["claimflow.jobs.layers", "claimflow.jobs.fraud", "claimflow.jobs.runlog", "claimflow.jobs.adapter"]
+JOB_MODULES = ["claimflow.jobs.layers", "claimflow.jobs.fraud", "claimflow.jobs.runlog", "claimflow.jobs.adapter", "claimflow.jobs.warehouse"]
 
 
 def job(name):

@@ -6,10 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from claimflow.jobs.warehouse import load_all
-from claimflow.operators import adapter, fraud, marts, reports
+from claimflow.operators import adapter, bronze, fraud, marts, reports
 from claimflow.operators.bronze import ConflictingRowsError
+from claimflow.operators.quality import QualityGateError
 from claimflow.plans.warehouse import Warehouse
 from claimflow.schemas import CLAIMS, MEMBERS, PROVIDERS
+from claimflow.sources.snapshots import SnapshotTable
 
 
 def landed(spark, spec, day, *rows):
@@ -92,9 +94,8 @@ def test_gate_sees_the_columns_that_files_have(spark, tmp_path):
         return {r.table_name: r.success for r in wh.gate("gold", "warn").where("column_name is null").collect()}
 
     assert all(columns_fit().values())
-    wrong = spark.createDataFrame(wh.monthly().withColumn("extra", F.lit(1)).collect(), "struct<" + ",".join(
-        f"{c}:{t}" for c, t in wh.monthly().withColumn("extra", F.lit(1)).dtypes) + ">")
-    wrong.write.mode("overwrite").partitionBy("claim_month").parquet(wh.path("gold", "monthly_cost_by_plan_state"))
+    wrong = wh.monthly().withColumn("extra", F.lit(1))
+    SnapshotTable(spark, wh.path("gold", "monthly_cost_by_plan_state"), wrong.schema, "claim_month").write(wrong)
     assert columns_fit() == {"monthly_cost_by_plan_state": False, "provider_specialty_summary": True}
 
 
@@ -123,3 +124,52 @@ def test_amount_summary_rounds_exact_means(spark):
     claims = spark.createDataFrame([(1.0,), (1.01,), (None,)], "billed_amount double")
     row = adapter.amount_summary(claims).first()
     assert (row["count"], row["mean"], row["min"], row["max"]) == (2, 1.01, 1.0, 1.01)
+
+
+def test_a_corrected_file_under_its_old_name(spark, tmp_path):
+    wh = Warehouse(spark, str(tmp_path))
+    file = landed(spark, CLAIMS, 1, claim(5.0), claim(1.0, "C2"))
+    wh.load_bronze(CLAIMS, file)
+    same_time = landed(spark, CLAIMS, 1, claim(6.0))
+    with pytest.raises(ConflictingRowsError):
+        wh.load_bronze(CLAIMS, same_time)
+    assert {(r.claim_id, r.billed_amount) for r in wh.bronze(CLAIMS).collect()} == {("C1", 5.0), ("C2", 1.0)}
+    wh.load_bronze(CLAIMS, same_time.withColumn("landed_at", F.lit(dt.datetime(2025, 1, 4))))
+    assert {(r.claim_id, r.billed_amount) for r in wh.bronze(CLAIMS).collect()} == {("C1", 6.0), ("C2", 1.0)}
+
+
+def test_stored_versions_and_later_loads_equal_the_whole_history(spark, tmp_path):
+    wh = Warehouse(spark, str(tmp_path))
+    files = [landed(spark, CLAIMS, day, claim(a), claim(b, "C2"), claim(c, None))
+             for day, a, b, c in ((1, 1.0, 1.0, 1.0), (3, 1.0, 2.0, 1.0), (4, 2.0, 2.0, 3.0), (5, 1.0, 3.0, 3.0), (2, 9.0, 2.0, 1.0))]
+    everything = files[0].limit(0)
+    for file in files:  # the last one comes late
+        wh.load_bronze(CLAIMS, file)
+        everything = everything.unionByName(file)
+        whole = bronze.load_bronze(everything, CLAIMS)
+        assert sorted(map(repr, wh.bronze(CLAIMS).collect())) == sorted(map(repr, whole.collect()))
+        assert len(wh._new_since(CLAIMS)) == (0 if file in (files[0], files[-1]) else files.index(file))
+
+
+def test_each_stage_fails_under_its_own_name(spark, tmp_path, monkeypatch):
+    wh = Warehouse(spark, str(tmp_path))
+    wh.run(batch(spark, 1, claim(1.0)))
+    build = marts.provider_specialty_summary
+    monkeypatch.setattr(marts, "provider_specialty_summary", lambda mc: build(mc).withColumn("total_claims", F.raise_error(F.lit("no disk")).cast("long")))
+    with pytest.raises(Exception, match="no disk"):
+        wh.run(batch(spark, 2, claim(3.0)))
+    stages = wh.run_log().orderBy(F.desc("started_at")).first().stages
+    assert [(s.stage, s.status) for s in stages][-2:] == [("gold.monthly_cost_by_plan_state", "success"), ("gold.provider_specialty_summary", "failed")]
+    monkeypatch.setattr(marts, "provider_specialty_summary", build)
+    records = wh.run(batch(spark, 2, claim(3.0)), layers=("gold",))
+    assert [r.records_in for r in records] == [1, 1]
+    assert wh.specialty().first().total_claims == 1 and wh.pending.current("gold") == []
+
+
+def test_an_enforcing_gate_stops_later_layers(spark, tmp_path):
+    wh = Warehouse(spark, str(tmp_path), gate_mode="enforce")
+    with pytest.raises(QualityGateError, match="bronze.claims"):
+        wh.run(batch(spark, 1, claim(-1.0)))
+    stages = wh.run_log().first().stages
+    assert [s.stage for s in stages] == ["bronze.claims", "bronze.members", "bronze.providers"]
+    assert stages[0].status == "failed" and "bronze.claims" in stages[0].errors[0]
