@@ -21,6 +21,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from claimflow.llm.bpe import byte_symbols
 from claimflow.llm.pieces import Remembered, encode_lists, pieces
 from claimflow.llm.tables import text_of
 from claimflow.sources.storage import new_scratch_dir
@@ -45,8 +46,16 @@ def library_tokenizer(definition: str):
 
 @lru_cache(maxsize=2)
 def library_encoder(definition: str) -> Remembered:
-    encode = library_tokenizer(definition).encode_batch_fast
-    return Remembered(lambda words: [e.ids for e in encode(words, add_special_tokens=False)])
+    """Ids of pieces from the library's model; that skips splitting each piece again."""
+    tokenizer = library_tokenizer(definition)
+    tokenize = tokenizer.model.tokenize
+    special = {t.content: [i] for i, t in tokenizer.get_added_tokens_decoder().items()}
+    shown = {byte: symbol for symbol, byte in byte_symbols().items()}
+
+    def encode(words: list[str]) -> list[list[int]]:
+        return [special.get(w) or [t.id for t in tokenize(w.encode().decode("latin-1").translate(shown))] for w in words]
+
+    return Remembered(encode)
 
 
 def pack(ids: np.ndarray) -> tuple[bytes, list[int]]:
