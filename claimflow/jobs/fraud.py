@@ -22,7 +22,7 @@ def fraud_provider_volume(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def specialty_stats(spark: SparkSession, source_dir: str) -> DataFrame:
-    return fraud.specialty_stats(_mc(spark, source_dir))
+    return fraud.specialty_stats(layers(spark, source_dir).member_claims)
 
 
 def fraud_amount_anomaly(spark: SparkSession, source_dir: str) -> DataFrame:

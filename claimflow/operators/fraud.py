@@ -11,7 +11,7 @@ Counting rules are skew-safe: rows are first counted per (key, day, salt)
 with map-side combining, window frames then run over those small daily
 counts, and the counts are joined back on (key, day, salt).  The salt, a hash
 of the claim id, spreads a hot provider-day or member over many tasks.
-Specialty statistics are tiny and are broadcast after a size check.
+Specialty statistics are stored first, so that Spark knows their size and broadcasts them if they are small.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimflow.functions import div_half_up, mean_money, money, sum_money
+from claimflow.sources.storage import stage
 
 DEFAULT_SALT_BUCKETS = 16
 FEED_COLUMNS = [
@@ -116,6 +117,11 @@ def _moments(df: DataFrame, group: str, value: str) -> DataFrame:
     )
 
 
+def _read_back(stats: DataFrame) -> DataFrame:
+    """Statistics per specialty from a small table: its size lets Spark broadcast them instead of shuffling all claims."""
+    return stage(stats.sparkSession, stats, stats.schema, "specialty-stats")
+
+
 def specialty_stats(mc: DataFrame) -> DataFrame:
     """Per specialty (NULL a group), over billed > 0: mean, population standard
     deviation and the three-sigma threshold."""
@@ -140,7 +146,7 @@ def amount_anomaly(mc: DataFrame, stats: DataFrame | None = None, sigma_guard: b
     if sigma_guard:
         stats = stats.filter(F.col("specialty_stddev") > 0)
     joined = mc.select("claim_id", "provider_id", "provider_name", "provider_specialty", "service_date",
-                       "billed_amount").join(stats, "provider_specialty", "inner")
+                       "billed_amount").join(_read_back(stats), "provider_specialty", "inner")
     flagged = joined.filter(F.col("billed_amount") >= F.col("threshold_3sigma"))
     sd = F.col("specialty_stddev")
     z = F.when(sd != 0, F.round((F.col("billed_amount") - F.col("specialty_avg")) / sd, 2))
@@ -259,7 +265,7 @@ def feed_amount_anomaly(mc: DataFrame, limit: int | None = 50) -> DataFrame:
     """Claims billed above their specialty's mean plus three sample standard
     deviations (NULL specialty is a group; sigma must be positive); first
     ``limit`` by id."""
-    stats = _moments(mc, "provider_specialty", "billed_amount")
+    stats = _read_back(_moments(mc, "provider_specialty", "billed_amount"))
     joined = _null_safe_join(mc, stats, ["provider_specialty"])
     flagged = joined.filter(
         (F.col("_sd_samp") > 0) & (F.col("billed_amount") > F.col("_mean") + F.lit(3) * F.col("_sd_samp"))

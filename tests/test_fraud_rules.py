@@ -77,3 +77,12 @@ def test_feed_caps_and_counts(spark):
     assert counts["AMOUNT_ANOMALY"] == (0, 200, 0.0)
     page = fraud.fraud_feed_page(feed, "HIGH_VOLUME_PROVIDER", 2).collect()
     assert [r["rank"] for r in page] == list(range(126, 151))
+
+
+def test_statistics_are_broadcast(spark, capsys):
+    rows = [(f"C{i}", "P", "n", "lab", None, 50.0 + i) for i in range(50)]
+    mc = spark.createDataFrame(rows, "claim_id string, provider_id string, provider_name string, provider_specialty string, "
+                                     "service_date date, billed_amount double")
+    fraud.amount_anomaly(mc).explain()
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
