@@ -125,7 +125,8 @@ def predict(text: Column, profiles: dict[str, list[float]]) -> Column:
             scores.append(min(1.0, max(0.0, float(cosines[best]))))
         return pa.StructArray.from_arrays([pa.array(langs, pa.string()), pa.array(scores, pa.float64())], ["lang", "score"])
 
-    return closest(text)
+    # Otherwise Spark computes it once for a filter on the result and once more for the result.
+    return closest.asNondeterministic()(text)
 
 
 def identify(docs: DataFrame) -> DataFrame:
