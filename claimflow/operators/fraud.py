@@ -32,13 +32,15 @@ FLAG_COLUMNS = [
     "billed_amount", "fraud_pattern", "severity", "flagged_at",
 ]
 SEVERITY_ORDER = ["critical", "high", "medium"]
+#: Claims of a provider on one day from which the audit flags them.
+VOLUME_THRESHOLD = 10
 
 
 def _salted(df: DataFrame, buckets: int) -> DataFrame:
     return df.withColumn("_salt", F.pmod(F.xxhash64("claim_id"), F.lit(buckets)))
 
 
-def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+def null_safe_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
     """Inner join on ``keys`` where NULL matches NULL; keeps the left key columns."""
     r = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys], *[c for c in right.columns if c not in keys])
     cond = None
@@ -58,7 +60,7 @@ def trailing_day_counts(
     daily = salted.groupBy(*keys, "service_date", "_salt").agg(F.count(F.lit(1)).alias("_n"))
     w = Window.partitionBy(*keys).orderBy(F.unix_date("service_date")).rangeBetween(-days_back, 0)
     windowed = daily.withColumn(out, F.sum("_n").over(w)).drop("_n")
-    return _null_safe_join(salted, windowed, [*keys, "service_date", "_salt"]).drop("_salt")
+    return null_safe_join(salted, windowed, [*keys, "service_date", "_salt"]).drop("_salt")
 
 
 def same_day_counts(rows: DataFrame, keys: list[str], out: str, buckets: int = DEFAULT_SALT_BUCKETS) -> DataFrame:
@@ -67,42 +69,55 @@ def same_day_counts(rows: DataFrame, keys: list[str], out: str, buckets: int = D
     per_salt = salted.groupBy(*keys, "service_date", "_salt").agg(F.count(F.lit(1)).alias("_n"))
     w = Window.partitionBy(*keys, "service_date")
     totals = per_salt.withColumn(out, F.sum("_n").over(w)).drop("_n")
-    return _null_safe_join(salted, totals, [*keys, "service_date", "_salt"]).drop("_salt")
+    return null_safe_join(salted, totals, [*keys, "service_date", "_salt"]).drop("_salt")
 
 
 # ---------------------------------------------------------------- audit rules
 
 
+def not_denied() -> Column:
+    """Claims that the audit's duplicate rule looks at."""
+    return F.col("claim_status").isNotNull() & (F.col("claim_status") != "DENIED")
+
+
+def duplicate_flags(counted: DataFrame) -> DataFrame:
+    """The flags of claims that repeat others, from the claims and their ``claims_in_7d_window``."""
+    return counted.select(
+        "claim_id", "member_id", "procedure_code", "service_date", "billed_amount",
+        F.col("claims_in_7d_window").cast("long").alias("claims_in_7d_window"),
+        F.lit("DUPLICATE_CLAIM_7D").alias("fraud_pattern"),
+        F.lit("high").alias("severity"),
+    )
+
+
+def volume_flags(counted: DataFrame, critical: int = 20) -> DataFrame:
+    """The flags of claims on busy provider-days, from the claims and their ``claims_on_day``."""
+    return counted.select(
+        "claim_id", "provider_id", "provider_name", "provider_specialty", "service_date", "billed_amount",
+        F.col("claims_on_day").cast("long").alias("claims_on_day"),
+        F.lit("HIGH_VOLUME_PROVIDER_DAY").alias("fraud_pattern"),
+        F.when(F.col("claims_on_day") >= critical, F.lit("critical")).otherwise(F.lit("high")).alias("severity"),
+    )
+
+
 def duplicate_7d(mc: DataFrame, buckets: int = DEFAULT_SALT_BUCKETS) -> DataFrame:
     """Non-denied claims repeating member and procedure within seven calendar days.
 
     The window runs from 6 days before to the same day, so same-day pairs both
     flag and the earlier of two claims on different days does not.
     """
-    rows = mc.filter(F.col("claim_status").isNotNull() & (F.col("claim_status") != "DENIED")).select(
-        "claim_id", "member_id", "procedure_code", "service_date", "billed_amount"
-    )
+    rows = mc.filter(not_denied()).select("claim_id", "member_id", "procedure_code", "service_date", "billed_amount")
     counted = trailing_day_counts(rows, ["member_id", "procedure_code"], 6, "claims_in_7d_window", buckets)
-    return counted.filter(F.col("claims_in_7d_window") > 1).select(
-        "claim_id", "member_id", "procedure_code", "service_date", "billed_amount",
-        F.col("claims_in_7d_window").cast("long").alias("claims_in_7d_window"),
-        F.lit("DUPLICATE_CLAIM_7D").alias("fraud_pattern"),
-        F.lit("high").alias("severity"),
-    )
+    return duplicate_flags(counted.filter(F.col("claims_in_7d_window") > 1))
 
 
-def provider_volume(mc: DataFrame, buckets: int = DEFAULT_SALT_BUCKETS, threshold: int = 10,
+def provider_volume(mc: DataFrame, buckets: int = DEFAULT_SALT_BUCKETS, threshold: int = VOLUME_THRESHOLD,
                     critical: int = 20) -> DataFrame:
     """Every claim on a provider-day with ``threshold`` or more claims, all statuses."""
     rows = mc.select("claim_id", "provider_id", "provider_name", "provider_specialty", "service_date",
                      "billed_amount")
     counted = same_day_counts(rows, ["provider_id"], "claims_on_day", buckets)
-    return counted.filter(F.col("claims_on_day") >= threshold).select(
-        "claim_id", "provider_id", "provider_name", "provider_specialty", "service_date", "billed_amount",
-        F.col("claims_on_day").cast("long").alias("claims_on_day"),
-        F.lit("HIGH_VOLUME_PROVIDER_DAY").alias("fraud_pattern"),
-        F.when(F.col("claims_on_day") >= critical, F.lit("critical")).otherwise(F.lit("high")).alias("severity"),
-    )
+    return volume_flags(counted.filter(F.col("claims_on_day") >= threshold), critical)
 
 
 def _moments(df: DataFrame, group: str, value: str) -> DataFrame:
@@ -266,7 +281,7 @@ def feed_amount_anomaly(mc: DataFrame, limit: int | None = 50) -> DataFrame:
     deviations (NULL specialty is a group; sigma must be positive); first
     ``limit`` by id."""
     stats = _read_back(_moments(mc, "provider_specialty", "billed_amount"))
-    joined = _null_safe_join(mc, stats, ["provider_specialty"])
+    joined = null_safe_join(mc, stats, ["provider_specialty"])
     flagged = joined.filter(
         (F.col("_sd_samp") > 0) & (F.col("billed_amount") > F.col("_mean") + F.lit(3) * F.col("_sd_samp"))
     )
