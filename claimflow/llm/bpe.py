@@ -10,6 +10,7 @@ joined them across their border.
 from __future__ import annotations
 
 import json
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -17,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimflow.llm.pieces import Remembered, encode_lists, pieces
+from claimflow.llm.pieces import encode_lists, pieces, remembered
 from claimflow.llm.tables import own_columns, text_of
 
 
@@ -105,11 +106,6 @@ def vocabulary(definition: str) -> Vocabulary:
     return Vocabulary(definition)
 
 
-@lru_cache(maxsize=2)
-def word_encoder(definition: str) -> Remembered:
-    return Remembered(vocabulary(definition).encode_words)
-
-
 @lru_cache(maxsize=2)
 def token_table(definition: str) -> pa.Array:
     """The bytes of each token, by id."""
@@ -137,8 +133,11 @@ def encode(text: Column, definition: str) -> Column:
     """
 
     @F.arrow_udf("array<int>")
-    def coded(words: pa.Array) -> pa.Array:
-        return encode_lists(words, word_encoder(definition))
+    def coded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        with remembered(vocabulary(definition).encode_words) as encoder:
+            for words in batches:
+                yield encode_lists(words, encoder)
+                del words
 
     return coded(pieces(text, vocabulary(definition).special))
 
@@ -157,9 +156,12 @@ def encode_and_decode(text: Column, definition: str) -> Column:
     """A struct of a text's ``token_ids`` and of the text ``decoded`` from them, each text encoded once."""
 
     @F.arrow_udf("token_ids array<int>, decoded string")
-    def both(words: pa.Array) -> pa.Array:
-        ids = encode_lists(words, word_encoder(definition))
-        return pa.StructArray.from_arrays([ids, _decoded(ids, definition)], ["token_ids", "decoded"])
+    def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        with remembered(vocabulary(definition).encode_words) as encoder:
+            for words in batches:
+                ids = encode_lists(words, encoder)
+                yield pa.StructArray.from_arrays([ids, _decoded(ids, definition)], ["token_ids", "decoded"])
+                del words, ids
 
     return both(pieces(text, vocabulary(definition).special))
 

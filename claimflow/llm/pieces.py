@@ -6,9 +6,12 @@ of a batch once; Arrow lays out the ids of the whole batch.
 
 from __future__ import annotations
 
+import ctypes
+import gc
 import re
 from array import array
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -49,6 +52,24 @@ class Remembered:
         return [known[w] for w in words]
 
 
+@contextmanager
+def remembered(encode: Callable[[list[str]], list[list[int]]]) -> Iterator[Remembered]:
+    """An encoder for the batches of one task.
+
+    Spark keeps the Python worker for the tasks of later stages, so the memory is given back at the end.
+    """
+    encoder = Remembered(encode)
+    try:
+        yield encoder
+    finally:
+        encoder.known, encoder.older = {}, {}
+        gc.collect()
+        pa.default_memory_pool().release_unused()
+        # The GNU C library otherwise holds on to what numpy freed.
+        if hasattr(ctypes.CDLL(None), "malloc_trim"):
+            ctypes.CDLL(None).malloc_trim(0)
+
+
 def pieces(text: Column, special: Iterable[str]) -> Column:
     """Array of a text's pieces in order; each special token's string is a piece of its own."""
     plain = F.regexp_extract_all(text, F.lit(PIECE), F.lit(0))
