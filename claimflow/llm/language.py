@@ -26,7 +26,7 @@ LETTERS = 1 << 12
 #: Training documents a language, give or take chance: those with the smallest hashes of their ids.
 TRAINING_DOCS = 2000
 #: N-grams whose vectors are held at once.
-BLOCK = 1 << 12
+BLOCK = 1 << 10
 UNKNOWN = "und"
 
 
