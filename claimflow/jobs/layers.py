@@ -166,3 +166,13 @@ def paid_development_triangle(spark: SparkSession, source_dir: str) -> DataFrame
 def deidentified_claims(spark: SparkSession, source_dir: str, secret: str = "example-only") -> DataFrame:
     """Silver claims without names, cities, birth dates and member ids."""
     return written(masking.deidentify(layers(spark, source_dir).member_claims, secret), "deidentified-claims", "claim_month")
+
+
+def restatement_causes(spark: SparkSession, source_dir: str, mark: str = FIRST_LOAD_UNTIL) -> DataFrame:
+    """Why monthly paid totals differ from those reported from the files up to ``mark``."""
+    return history.restatement_causes(layers(spark, source_dir, until=mark).member_claims, layers(spark, source_dir).member_claims)
+
+
+def provider_cost_index(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each provider's cost against the average cost of the same procedures."""
+    return reports.provider_cost_index(layers(spark, source_dir).member_claims)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimflow.functions import iso_date, money, month_start, upper_trim, whole_months_between
@@ -78,3 +78,28 @@ def development_triangle(landed_claims: DataFrame) -> DataFrame:
         F.sum(change).over(so_far).cast("double").alias("paid_to_date"),
         change.cast("double").alias("paid_change"),
     )
+
+
+def restatement_causes(reported: DataFrame, current: DataFrame) -> DataFrame:
+    """Why monthly paid totals differ between two states of the silver claims.
+
+    Per month and cause: the claims, and what they add to the month's total.  Claims that moved to
+    another month count in both; null is a month of its own.
+    """
+    paid = F.col("paid_amount").try_cast("decimal(28,8)").alias("paid")
+    old = reported.select("claim_id", F.struct("claim_month", paid, "paid_amount").alias("old"))
+    new = current.select("claim_id", F.struct("claim_month", paid, "paid_amount").alias("new"))
+
+    def part(cause: str, month: str, change: Column) -> Column:
+        return F.struct(F.col(month).alias("claim_month"), F.lit(cause).alias("cause"), change.cast("decimal(30,8)").alias("change"))
+
+    same_month = F.col("old.claim_month").eqNullSafe(F.col("new.claim_month"))
+    causes = (
+        F.when(F.col("old").isNull(), F.array(part("new", "new.claim_month", F.col("new.paid"))))
+        .when(F.col("new").isNull(), F.array(part("withdrawn", "old.claim_month", -F.col("old.paid"))))
+        .when(~same_month, F.array(part("moved_out", "old.claim_month", -F.col("old.paid")), part("moved_in", "new.claim_month", F.col("new.paid"))))
+        .when(~F.col("old.paid_amount").eqNullSafe(F.col("new.paid_amount")),
+              F.array(part("repriced", "new.claim_month", F.col("new.paid") - F.col("old.paid"))))
+    )
+    return old.join(new, "claim_id", "full").select(F.explode(causes).alias("c")).groupBy("c.claim_month", "c.cause").agg(
+        F.count(F.lit(1)).alias("claims"), F.round(F.sum("c.change"), 2).cast("double").alias("paid_change"))

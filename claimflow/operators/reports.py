@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimflow.functions import iso_date, money, month_start, sum_money, whole_months_between
@@ -198,3 +198,19 @@ def late_arrival_profile(landed_claims: DataFrame) -> DataFrame:
             "rows", "distinct_claims",
         )
     )
+
+
+def provider_cost_index(mc: DataFrame) -> DataFrame:
+    """Each provider's paid total against what the same procedures cost on average over all providers.
+
+    Claims are summed per provider and procedure first, so that the means are taken over few rows.
+    """
+    code = F.trim("procedure_code").alias("code")
+    sums = mc.where(F.col("claim_status") == "PAID").groupBy("provider_id", code).agg(
+        F.max("provider_specialty").alias("provider_specialty"), F.count(F.lit(1)).alias("n"), F.sum("paid_amount").alias("paid"))
+    everyone = Window.partitionBy("code")
+    expected = F.col("n") * F.sum("paid").over(everyone) / F.sum("n").over(everyone)
+    totals = sums.withColumn("expected", expected).groupBy("provider_id").agg(
+        F.max("provider_specialty").alias("provider_specialty"), F.sum("n").alias("claims"),
+        F.sum("paid").alias("total_paid"), F.sum("expected").alias("expected_paid"))
+    return totals.withColumn("cost_index", F.when(F.col("expected_paid") != 0, F.col("total_paid") / F.col("expected_paid")))
