@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from claimflow.jobs.common import landed, layers, written
-from claimflow.operators import bronze, conform, history, marts, masking, profiles, refresh, reports
+from claimflow.operators import bronze, conform, features, history, marts, masking, profiles, refresh, reports
 from claimflow.schemas import CLAIMS, MEMBERS, PROVIDERS
 
 # Files landed up to this moment form the first load of the refresh scenarios.
@@ -163,6 +163,21 @@ def paid_development_triangle(spark: SparkSession, source_dir: str) -> DataFrame
     return history.development_triangle(landed(spark, source_dir, CLAIMS))
 
 
+def claims_reserve(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What is still to be paid for each service month, going by how earlier months developed."""
+    return history.reserves(written(paid_development_triangle(spark, source_dir), "paid-development"))
+
+
+def member_cost_features(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Training table for predicting members' costs of the next month."""
+    return features.member_cost_features(landed(spark, source_dir, CLAIMS))
+
+
+def quarterly_claims_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Validated claims, members and cost of each quarter and plan, with the claims left out counted."""
+    return reports.quarterly_report(layers(spark, source_dir).member_claims)
+
+
 def deidentified_claims(spark: SparkSession, source_dir: str, secret: str = "example-only") -> DataFrame:
     """Silver claims without names, cities, birth dates and member ids."""
     return written(masking.deidentify(layers(spark, source_dir).member_claims, secret), "deidentified-claims", "claim_month")

@@ -97,6 +97,20 @@ def warehouse_incremental_run(spark: SparkSession, source_dir: str, mark: str =
     return spark.createDataFrame(rows, "stage string, records_in bigint, records_out bigint, checks_failed bigint")
 
 
+def member_history(spark: SparkSession, source_dir: str, mark: str = FIRST_LOAD_UNTIL) -> DataFrame:
+    """Every version of each member with the time it was valid; providers get the same table.
+
+    The files landed after ``mark`` are added to a history of those before.
+    """
+    wh = new_warehouse(spark, "history")
+    for after, until in ((None, mark), (mark, None)):
+        files = _window(spark, source_dir, after, until)
+        for spec in (PROVIDERS, MEMBERS):
+            wh.load_bronze(spec, files[spec.name])
+            wh.refresh_history(spec)
+    return wh.history(MEMBERS)
+
+
 def merge_upsert(spark: SparkSession, source_dir: str, keys: tuple[str, ...] = ("member_id", "plan_id")) -> DataFrame:
     """All landed members merged into one stored table, a row for each member and plan."""
     columns = ["member_id", "plan_id", "full_name", "date_of_birth", "gender", "city", "state", "batch_file", "landed_at"]

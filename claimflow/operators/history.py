@@ -1,14 +1,38 @@
-"""What was known when: members' plans at the time of service, and how paid totals grew."""
+"""What was known when: versions of members and providers, members' plans at the time of service, how paid totals grew."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimflow.functions import iso_date, money, month_start, upper_trim, whole_months_between
+from claimflow.functions import iso_date, money, money_diff, month_start, record_hash, upper_trim, whole_months_between
 from claimflow.operators.bronze import changes, hashed
 from claimflow.operators.conform import keep_claim
-from claimflow.schemas import CLAIMS, MEMBERS
+from claimflow.schemas import CLAIMS, MEMBERS, SourceSpec
+
+
+def valid_versions(versions: DataFrame, spec: SourceSpec, current: DataFrame | None = None) -> DataFrame:
+    """Every version of each key with the time it was valid, from hashed landed rows.
+
+    Files without a key, or with the same content again, end no version; content that returns after
+    a change is a new one.  With the ``current`` rows of an older history, ``versions`` are those of
+    later files, and the result takes the place of these rows.  Rows without a key have no history.
+    """
+    versions = versions.select(*spec.columns, "batch_file", "landed_at", "record_hash", F.lit(None).cast("long").alias("version"))
+    if current is not None:
+        versions = versions.unionByName(current.select(
+            *spec.columns, F.lit("").alias("batch_file"), F.col("valid_from").alias("landed_at"), record_hash(spec.schema).alias("record_hash"), "version"))
+    files = Window.partitionBy(spec.key).orderBy("landed_at", "batch_file")
+    before = F.coalesce(F.max("version").over(Window.partitionBy(spec.key)), F.lit(1)) - 1
+    ended = F.lead("landed_at").over(files)
+    return changes(versions.where(F.col(spec.key).isNotNull()), spec).select(
+        spec.key,
+        (F.row_number().over(files) + before).alias("version"),
+        *[c for c in spec.columns if c != spec.key],
+        F.col("landed_at").alias("valid_from"),
+        ended.alias("valid_to"),
+        ended.isNull().alias("is_current"),
+    )
 
 
 def plan_at_service(mc: DataFrame, landed_members: DataFrame) -> DataFrame:
@@ -80,6 +104,34 @@ def development_triangle(landed_claims: DataFrame) -> DataFrame:
     )
 
 
+def reserves(triangle: DataFrame) -> DataFrame:
+    """What is still to be paid for each service month by the chain ladder, from a :func:`development_triangle`.
+
+    The growth from one development month to the next is that of all service months which have
+    both; a month's total is expected to grow as older ones did.  Without older months, or where
+    nothing was paid, the factor is 1.
+    """
+    paid = F.col("paid_to_date").cast("decimal(28,2)")
+    later = F.lead(paid).over(Window.partitionBy("service_month").orderBy("development_months"))
+    steps = triangle.select("development_months", paid.alias("paid"), later.alias("later")).where("development_months >= 0 AND later IS NOT NULL")
+    growth = F.sum("later").cast("double") / F.when(F.sum("paid") != 0, F.sum("paid")).cast("double")
+    factors = steps.groupBy("development_months").agg(F.coalesce(growth, F.lit(1.0)).alias("factor"))
+    # One entry for each month of development.
+    ladder = factors.agg(F.sort_array(F.collect_list(F.struct("development_months", "factor"))).alias("ladder"))
+    latest = triangle.groupBy("service_month").agg(
+        F.max("development_months").alias("development_months"), F.max_by("paid_to_date", "development_months").alias("paid_to_date")
+    ).where("development_months >= 0")
+    ahead = F.filter("ladder", lambda step: step.development_months >= F.col("development_months"))
+    projected = F.round(F.col("paid_to_date") * F.col("factor_to_ultimate"), 2)
+    return (
+        latest.crossJoin(F.broadcast(ladder))
+        .withColumn("factor_to_ultimate", F.aggregate(ahead, F.lit(1.0), lambda product, step: product * step.factor))
+        .withColumn("projected_paid", projected)
+        .select("service_month", "development_months", "paid_to_date", "factor_to_ultimate", "projected_paid",
+                money_diff(F.col("projected_paid"), F.col("paid_to_date")).alias("reserve"))
+    )
+
+
 def restatement_causes(reported: DataFrame, current: DataFrame) -> DataFrame:
     """Why monthly paid totals differ between two states of the silver claims.
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimflow.functions import iso_date, money, month_start, sum_money, whole_months_between
+from claimflow.operators.quality import passes_row_checks
 
 
 def _unknown_if_blank(c: F.Column) -> F.Column:
@@ -214,3 +215,24 @@ def provider_cost_index(mc: DataFrame) -> DataFrame:
         F.max("provider_specialty").alias("provider_specialty"), F.sum("n").alias("claims"),
         F.sum("paid").alias("total_paid"), F.sum("expected").alias("expected_paid"))
     return totals.withColumn("cost_index", F.when(F.col("expected_paid") != 0, F.col("total_paid") / F.col("expected_paid")))
+
+
+def quarterly_report(mc: DataFrame) -> DataFrame:
+    """Claims, members and cost of each quarter and plan over the silver claims that pass all row checks.
+
+    Claims that fail one are only counted, also those without a month or plan.
+    """
+    valid = F.col("valid")
+
+    def total(name: str) -> F.Column:
+        exact = F.sum(F.when(valid, F.col(name).try_cast("decimal(28,8)")))
+        return F.round(F.coalesce(exact, F.lit(0)), 2).cast("double")
+
+    checked = mc.withColumn("valid", passes_row_checks("silver", "member_claims"))
+    return checked.groupBy(F.trunc("claim_month", "quarter").alias("quarter"), "plan_id").agg(
+        F.count_if(valid).alias("claims"),
+        F.count_distinct(F.when(valid, F.col("member_id"))).alias("distinct_members"),
+        total("billed_amount").alias("total_billed_amount"),
+        total("paid_amount").alias("total_paid_amount"),
+        F.count_if(~valid).alias("excluded_claims"),
+    )

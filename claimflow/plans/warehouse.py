@@ -5,6 +5,8 @@ Layout:
 * ``bronze/<source>/landed``: every landed row with its hash, a partition for each load;
 * ``bronze/<source>/current``: the latest version of each key after the loads it names.
   Later loads are merged on reading, until there are enough of them to write it anew;
+* ``bronze/<source>/history``: all versions of members or providers with the time they were valid,
+  partitioned by the month in which they ended;
 * ``silver/member_claims``, ``silver/claim_quality_metrics`` and the gold
   marts, partitioned by ``claim_month`` (NULL months included), so a refresh
   rewrites only impacted months;
@@ -30,9 +32,10 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
-from claimflow.operators import bronze, conform, marts, quality, refresh
+from claimflow.functions import month_start
+from claimflow.operators import bronze, conform, history, marts, quality, refresh
 from claimflow.plans.state import PendingMonths, RefreshedLoads, RefreshIntent
 from claimflow.schemas import (
     CLAIM_QUALITY_METRICS_SCHEMA,
@@ -193,6 +196,39 @@ class Warehouse:
         """Write the current version of a bronze table anew, with all loads."""
         self._current(spec).write(self._state(spec), json.dumps(sorted(self._landed(spec).values())))
 
+    def _history(self, spec: SourceSpec) -> SnapshotTable:
+        columns = [spec.schema[spec.key], StructField("version", LongType()), *[f for f in spec.schema.fields if f.name != spec.key]]
+        schema = StructType(columns).add("valid_from", "timestamp").add("valid_to", "timestamp").add("is_current", "boolean").add("ended_in", "date")
+        return SnapshotTable(self.spark, self.path("bronze", spec.name, "history"), schema, "ended_in")
+
+    def history(self, spec: SourceSpec) -> DataFrame | None:
+        """Every version of each key with the time it was valid, as of the last :meth:`refresh_history`."""
+        rows = self._history(spec).read()
+        return None if rows is None else rows.drop("ended_in")
+
+    def refresh_history(self, spec: SourceSpec) -> None:
+        """Bring the history of a source up to date with its loaded files.
+
+        New files only close current rows and add new ones, so months that ended before them stay as
+        they are.  A file that landed before others which were loaded earlier builds the history anew.
+        """
+        table, landed = self._history(spec), self._landed(spec)
+        loads = landed.values()
+        new = sorted(set(loads) - set(json.loads(table.note() or "[]")))
+        if table.exists() and not new:
+            return
+        versions = landed.read() if loads else self.spark.createDataFrame([], landed.schema)
+        note = json.dumps(sorted(loads))
+        ended_in = month_start(F.col("valid_to"))
+        if not table.exists() or any(load.startswith(LATE) for load in new):
+            table.write(history.valid_versions(versions, spec).withColumn("ended_in", ended_in), note)
+            return
+        known, added = table.read(), versions.filter(F.col("load_id").isin(new))
+        fresh = stage(self.spark, history.valid_versions(added, spec, known.where("is_current")).withColumn("ended_in", ended_in), table.schema, "history")
+        months = [r[0] for r in fresh.where("ended_in IS NOT NULL").select("ended_in").distinct().collect()]
+        ended = known.where(in_values("ended_in", months)) if months else known.limit(0)
+        table.replace(ended.unionByName(fresh), [None, *months], note)
+
     # --------------------------------------------------------------- silver
 
     def build_silver(self) -> None:

@@ -56,8 +56,8 @@ class SnapshotTable:
         return bool(self._log())
 
     def note(self) -> str | None:
-        """What the last writer of the whole table noted."""
-        return next((r.note for r in self._log() if r.kind == WHOLE), None)
+        """The last note left with a change since the whole table was written."""
+        return next((r.note for r in reversed(self._log()) if r.note is not None), None)
 
     def values(self) -> list:
         """The values of the partition column that the table holds."""
@@ -111,7 +111,7 @@ class SnapshotTable:
         name, values = self._put(df)
         self._commit([(v, name) for v in values] or [(None, None)], WHOLE, note)
 
-    def replace(self, df: DataFrame, values: Iterable[object]) -> None:
+    def replace(self, df: DataFrame, values: Iterable[object], note: str | None = None) -> None:
         """Make the partitions ``values`` hold exactly the rows of ``df``, which may read the table itself.
 
         Null is a value like any other.  Listed partitions without rows end up empty, all
@@ -122,4 +122,4 @@ class SnapshotTable:
         if not set(held) <= set(values):
             raise ValueError(f"rows outside the listed {self.partition_by} values: {sorted(map(str, set(held) - set(values)))}")
         if values:
-            self._commit([(v, name if v in held else None) for v in values], PART)
+            self._commit([(v, name if v in held else None) for v in values], PART, note)
