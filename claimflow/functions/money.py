@@ -18,7 +18,10 @@ WIDE = DecimalType(38, 0)
 
 
 def money(c: Column) -> Column:
-    """A double amount as an exact ``decimal(20,2)``; NaN and infinities become NULL."""
+    """A double amount as an exact ``decimal(20,2)``; NaN, infinities and larger amounts become NULL.
+
+    Range checks of the quality suites count such amounts.
+    """
     return c.try_cast(MONEY)
 
 

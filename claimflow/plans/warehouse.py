@@ -226,8 +226,7 @@ class Warehouse:
         known, added = table.read(), versions.filter(F.col("load_id").isin(new))
         fresh = stage(self.spark, history.valid_versions(added, spec, known.where("is_current")).withColumn("ended_in", ended_in), table.schema, "history")
         months = [r[0] for r in fresh.where("ended_in IS NOT NULL").select("ended_in").distinct().collect()]
-        ended = known.where(in_values("ended_in", months)) if months else known.limit(0)
-        table.replace(ended.unionByName(fresh), [None, *months], note)
+        table.replace(known.where(in_values("ended_in", months)).unionByName(fresh), [None, *months], note)
 
     # --------------------------------------------------------------- silver
 
