@@ -65,8 +65,8 @@ def layers(spark: SparkSession, source_dir: str, until: str | None = None) -> La
     )
 
 
-def written(df: DataFrame, name: str, partition_by: str | None = None) -> DataFrame:
+def written(df: DataFrame, name: str, partition_by: str | None = None, large: bool = False) -> DataFrame:
     """Write a job's table to a new folder under ``spark.checkpoint.dir`` and read it back."""
-    table = SnapshotTable(df.sparkSession, new_scratch_dir(df.sparkSession, name), df.schema, partition_by)
+    table = SnapshotTable(df.sparkSession, new_scratch_dir(df.sparkSession, name), df.schema, partition_by, large)
     table.write(df)
     return table.read()

@@ -63,7 +63,7 @@ def profile_providers(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def silver_member_claims(spark: SparkSession, source_dir: str) -> DataFrame:
     """Silver member_claims over all landed files."""
-    return written(layers(spark, source_dir).member_claims, "member-claims", "claim_month")
+    return written(layers(spark, source_dir).member_claims, "member-claims", "claim_month", large=True)
 
 
 def silver_claim_quality_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -180,7 +180,7 @@ def quarterly_claims_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def deidentified_claims(spark: SparkSession, source_dir: str, secret: str = "example-only") -> DataFrame:
     """Silver claims without names, cities, birth dates and member ids."""
-    return written(masking.deidentify(layers(spark, source_dir).member_claims, secret), "deidentified-claims", "claim_month")
+    return written(masking.deidentify(layers(spark, source_dir).member_claims, secret), "deidentified-claims", "claim_month", large=True)
 
 
 def restatement_causes(spark: SparkSession, source_dir: str, mark: str = FIRST_LOAD_UNTIL) -> DataFrame:
