@@ -1,17 +1,26 @@
 """What large tables cost: which rows and columns are shuffled, stored or kept as state."""
 
-from claimflow.operators import bronze, conform
+from claimflow.operators import bronze, conform, features
 from claimflow.plans.warehouse import Warehouse
 from claimflow.schemas import CLAIMS, MEMBERS, PROVIDERS
 from tests.test_warehouse_storage import claim, landed
 
 
+def shuffles(df) -> int:
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return plan.count("Exchange hashpartitioning")
+
+
 def test_claims_are_not_shuffled_by_provider(spark):
     claims, members, providers = (spark.createDataFrame([], s.bronze_schema).repartition(2) for s in (CLAIMS, MEMBERS, PROVIDERS))
     plan = conform.member_claims(claims, members, providers)._jdf.queryExecution().executedPlan().toString()
     assert "hashpartitioning(provider_id" not in plan
 
 
+def test_member_costs_shuffle_versions_not_months(spark):
+    assert shuffles(features.member_cost_features(landed(spark, CLAIMS, 1, claim(1.0)))) == 2
+
+
 def test_hashes_are_computed_after_the_shuffle(spark):
     plan = bronze.load_bronze(landed(spark, CLAIMS, 1, claim(1.0)), CLAIMS)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == 1
