@@ -1,8 +1,14 @@
 """What large tables cost: which rows and columns are shuffled, stored or kept as state."""
 
+import datetime as dt
+
+from pyspark.sql import functions as F
+
 from claimflow.operators import bronze, conform, features
 from claimflow.plans.warehouse import Warehouse
-from claimflow.schemas import CLAIMS, MEMBERS, PROVIDERS
+from claimflow.schemas import CLAIMS, MEMBER_CLAIMS_SCHEMA, MEMBERS, PROVIDERS
+from claimflow.streaming import alerts
+from tests.test_fraud_rules import mc
 from tests.test_warehouse_storage import claim, landed
 
 
@@ -33,3 +39,14 @@ def test_late_loads_write_the_current_version_once(spark, tmp_path):
         wh.load_bronze(CLAIMS, landed(spark, CLAIMS, day, claim(float(day))))
     assert [r.billed_amount for r in wh.bronze(CLAIMS).collect()] == [4.0]
     assert len(list((tmp_path / "bronze" / "claims" / "current" / "data").iterdir())) == 1
+
+
+def test_the_stream_keeps_one_row_for_a_member_and_procedure(spark, tmp_path):
+    # Claims made up for the test: one member, twenty days.
+    days = [dt.date(2025, 3, 1) + dt.timedelta(days=i) for i in range(20)]
+    claims = mc(spark, [(f"C{i}", "A", "P1", "S", day, "X", "PAID", 10.0) for i, day in enumerate(days)])
+    claims.write.parquet(str(tmp_path / "claims"))
+    query = alerts.start_duplicate_alerts(alerts.claims_stream(spark, str(tmp_path / "claims"), MEMBER_CLAIMS_SCHEMA), str(tmp_path / "log"), str(tmp_path / "checkpoint"))
+    query.awaitTermination()
+    assert max(p["stateOperators"][0]["numRowsTotal"] for p in query.recentProgress) == 1
+    assert alerts.duplicate_alerts(claims, str(tmp_path / "log")).agg(F.max("claims_in_7d_window")).first()[0] == 7
