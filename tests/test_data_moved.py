@@ -4,7 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from claimflow.operators import bronze, conform, features
+from claimflow.operators import bronze, conform, features, keysets
 from claimflow.plans.warehouse import Warehouse
 from claimflow.schemas import CLAIMS, MEMBER_CLAIMS_SCHEMA, MEMBERS, PROVIDERS
 from claimflow.streaming import alerts
@@ -50,3 +50,29 @@ def test_the_stream_keeps_one_row_for_a_member_and_procedure(spark, tmp_path):
     query.awaitTermination()
     assert max(p["stateOperators"][0]["numRowsTotal"] for p in query.recentProgress) == 1
     assert alerts.duplicate_alerts(claims, str(tmp_path / "log")).agg(F.max("claims_in_7d_window")).first()[0] == 7
+
+
+def test_rows_outside_a_set_of_keys_are_not_shuffled(spark):
+    rows = spark.range(1000).select(F.when(F.col("id") > 0, F.concat(F.lit("C"), "id")).alias("claim_id")).repartition(3)
+    may, other = keysets.KeySet(rows.where("claim_id LIKE 'C1%'")).split(rows, F.col("claim_id"))
+    found = {r.claim_id for r in may.collect()}
+    assert {r.claim_id for r in rows.where("claim_id LIKE 'C1%' OR claim_id IS NULL").collect()} <= found and len(found) < 250
+    assert may.count() + other.count() == 1000 and not found & {r.claim_id for r in other.collect()}
+    assert shuffles(other) == 0
+
+
+def test_many_landed_rows_give_the_same_tables(spark, tmp_path, monkeypatch):
+    days = [landed(spark, CLAIMS, day, *[claim(float(day * (i % 3)), f"C{i}") for i in range(day, 9)], claim(1.0, None), claim(1.0, None)) for day in (1, 2, 3)]
+    whole = days[0].unionByName(days[1]).unionByName(days[2])
+    expected = sorted(map(repr, bronze.load_bronze(whole, CLAIMS).collect()))
+    monkeypatch.setattr(bronze, "MANY_ROWS", 1)
+    monkeypatch.setattr("claimflow.plans.warehouse.COMPACT_ROWS", 1)
+    assert sorted(map(repr, bronze.load_bronze(whole, CLAIMS).collect())) == expected
+    assert bronze.first_conflict(whole, CLAIMS, True) is None
+    assert bronze.first_conflict(whole.unionByName(landed(spark, CLAIMS, 2, claim(77.0, "C5"))), CLAIMS, True).claim_id == "C5"
+    wh = Warehouse(spark, str(tmp_path))
+    for file in days:
+        wh.load_bronze(CLAIMS, file)
+        wh.bronze(CLAIMS)
+        assert wh._new_since(CLAIMS) == [] and "record_hash" not in wh._current(CLAIMS).stored_columns()
+    assert sorted(map(repr, wh.bronze(CLAIMS).collect())) == expected
