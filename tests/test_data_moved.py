@@ -4,12 +4,14 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from claimflow.jobs.warehouse import load_all
 from claimflow.operators import bronze, conform, features, keysets
 from claimflow.plans.warehouse import Warehouse
 from claimflow.schemas import CLAIMS, MEMBER_CLAIMS_SCHEMA, MEMBERS, PROVIDERS
+from claimflow.sources.snapshots import SnapshotTable
 from claimflow.streaming import alerts
 from tests.test_fraud_rules import mc
-from tests.test_warehouse_storage import claim, landed
+from tests.test_warehouse_storage import batch, claim, landed
 
 
 def shuffles(df) -> int:
@@ -76,3 +78,20 @@ def test_many_landed_rows_give_the_same_tables(spark, tmp_path, monkeypatch):
         wh.bronze(CLAIMS)
         assert wh._new_since(CLAIMS) == [] and "record_hash" not in wh._current(CLAIMS).stored_columns()
     assert sorted(map(repr, wh.bronze(CLAIMS).collect())) == expected
+
+
+def test_a_refresh_leaves_unchanged_claims_in_their_tasks(spark, tmp_path, monkeypatch):
+    wh, plans, replace = Warehouse(spark, str(tmp_path)), [], SnapshotTable.replace
+    load_all(wh, batch(spark, 1, claim(1.0), claim(2.0, "C2")))
+    wh.build_silver()
+    wh.load_bronze(CLAIMS, landed(spark, CLAIMS, 2, claim(3.0)))
+
+    def noted(table, df, values, note=None):
+        if table.path.endswith("member_claims"):
+            plans.append(df._jdf.queryExecution().executedPlan().toString())
+        replace(table, df, values, note)
+
+    monkeypatch.setattr(SnapshotTable, "replace", noted)
+    wh.refresh_silver()
+    assert "getbit" in plans[0].split("Exchange hashpartitioning")[0] and "LeftAnti" not in plans[0]
+    assert {(r.claim_id, r.billed_amount) for r in wh.member_claims().collect()} == {("C1", 3.0), ("C2", 2.0)}
