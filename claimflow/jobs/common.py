@@ -33,10 +33,11 @@ class Layers:
     claims: DataFrame
     members: DataFrame
     providers: DataFrame
+    landed_claims: int = 0
 
     @property
     def member_claims(self) -> DataFrame:
-        return conform.member_claims(self.claims, self.members, self.providers)
+        return conform.member_claims(self.claims, self.members, self.providers, self.landed_claims)
 
     def stored_member_claims(self) -> DataFrame:
         """Silver written once to the scratch folder and read back, for jobs
@@ -62,6 +63,7 @@ def layers(spark: SparkSession, source_dir: str, until: str | None = None) -> La
         claims=bronze.load_bronze(landed_until(spark, source_dir, CLAIMS, until), CLAIMS),
         members=bronze.load_bronze(landed_until(spark, source_dir, MEMBERS, until), MEMBERS),
         providers=bronze.load_bronze(landed_until(spark, source_dir, PROVIDERS, until), PROVIDERS),
+        landed_claims=landed_until(spark, source_dir, CLAIMS, until).count(),
     )
 
 

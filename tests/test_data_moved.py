@@ -1,6 +1,7 @@
 """What large tables cost: which rows and columns are shuffled, stored or kept as state."""
 
 import datetime as dt
+import re
 
 from pyspark.sql import functions as F
 
@@ -95,3 +96,14 @@ def test_a_refresh_leaves_unchanged_claims_in_their_tasks(spark, tmp_path, monke
     wh.refresh_silver()
     assert "getbit" in plans[0].split("Exchange hashpartitioning")[0] and "LeftAnti" not in plans[0]
     assert {(r.claim_id, r.billed_amount) for r in wh.member_claims().collect()} == {("C1", 3.0), ("C2", 2.0)}
+
+
+def test_many_claims_are_joined_in_tasks_that_sort_in_memory(spark, monkeypatch):
+    monkeypatch.setattr("claimflow.sources.storage.TASK_ROWS", 10)
+    claims = bronze.load_bronze(landed(spark, CLAIMS, 1, claim(1.0), claim(2.0, "C2")), CLAIMS)
+    members, providers = (spark.createDataFrame([], s.bronze_schema) for s in (MEMBERS, PROVIDERS))
+    few, many = (conform.member_claims(claims, members, providers, rows) for rows in (20, 1000))
+    plans = [df._jdf.queryExecution().executedPlan().toString() for df in (few, many)]
+    assert [re.search(r"hashpartitioning\(member_id#\d+, 100\)", plan) is not None for plan in plans] == [False, True]
+    assert plans[0].count("hashpartitioning(member_id") == plans[1].count("hashpartitioning(member_id")
+    assert sorted(map(repr, few.collect())) == sorted(map(repr, many.collect()))
