@@ -3,11 +3,13 @@
 import datetime as dt
 import hashlib
 import hmac
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from claimflow.operators import masking, merge
+from claimflow.sources import storage
 from claimflow.sources.snapshots import SnapshotTable
 
 JAN, FEB, MAR = dt.date(2025, 1, 1), dt.date(2025, 2, 1), dt.date(2025, 3, 1)
@@ -93,3 +95,16 @@ def test_masked_claims(spark, sf0001, capsys):
     assert len(rows) == len(ids) > 0
     assert all(r.member_key == hmac.new(b"made-up secret", ids[r.claim_id].encode(), hashlib.sha256).hexdigest() for r in rows)
     assert not {"member_id", "member_name", "member_city", "date_of_birth"} & set(masked.columns)
+
+
+def test_writes_drop_their_shuffle_files(spark, tmp_path):
+    def shuffled():
+        files = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles().mkString(" ")
+        return set(re.findall(r"shuffle_\w+\.data", files))
+
+    rows = spark.range(1000).repartition(5, "id")
+    before = shuffled()
+    storage.stage(spark, rows, rows.schema, "rows")
+    SnapshotTable(spark, str(tmp_path), rows.schema).write(rows)
+    assert shuffled() <= before
+    assert spark.conf.get(storage.DROP_SHUFFLES) == "false"
