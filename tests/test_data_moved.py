@@ -10,6 +10,7 @@ from claimflow.operators import bronze, conform, features, keysets
 from claimflow.plans.warehouse import Warehouse
 from claimflow.schemas import CLAIMS, MEMBER_CLAIMS_SCHEMA, MEMBERS, PROVIDERS
 from claimflow.sources.snapshots import SnapshotTable
+from claimflow.sources.storage import DROP_SHUFFLES
 from claimflow.streaming import alerts
 from tests.test_fraud_rules import mc
 from tests.test_warehouse_storage import batch, claim, landed
@@ -107,3 +108,10 @@ def test_many_claims_are_joined_in_tasks_that_sort_in_memory(spark, monkeypatch)
     assert [re.search(r"hashpartitioning\(member_id#\d+, 100\)", plan) is not None for plan in plans] == [False, True]
     assert plans[0].count("hashpartitioning(member_id") == plans[1].count("hashpartitioning(member_id")
     assert sorted(map(repr, few.collect())) == sorted(map(repr, many.collect()))
+
+
+def test_loads_drop_the_shuffles_of_their_check(spark, tmp_path, monkeypatch):
+    kept, check = [], bronze.first_conflict
+    monkeypatch.setattr(bronze, "first_conflict", lambda *args: kept.append(spark.conf.get(DROP_SHUFFLES)) or check(*args))
+    Warehouse(spark, str(tmp_path)).load_bronze(CLAIMS, landed(spark, CLAIMS, 1, claim(1.0)))
+    assert kept == ["true"] and spark.conf.get(DROP_SHUFFLES) == "false"
