@@ -28,6 +28,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from claimflow.llm.memory import each_batch
 from claimflow.llm.tables import stored, text_of
 
 SHINGLE = 5
@@ -183,9 +184,9 @@ def _with_leaks(docs: DataFrame, index: BenchmarkIndex) -> DataFrame:
     shipped = docs.sparkSession.sparkContext.broadcast(index)
 
     @F.arrow_udf(LEAKS)
-    def leaks(texts: pa.Array) -> pa.Array:
+    def leaks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         kind = pa.list_(pa.struct([("item_id", pa.int64()), ("first_word", pa.int32()), ("similarity", pa.float64())]))
-        return pa.array([shipped.value.leaks(t.as_py()) for t in texts], kind)
+        return each_batch(lambda texts: pa.array([shipped.value.leaks(t.as_py()) for t in texts], kind), batches)
 
     return docs.withColumn("__leaks", leaks(text_of(docs)))
 

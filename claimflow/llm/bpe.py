@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimflow.llm.pieces import encode_lists, pieces, remembered
+from claimflow.llm.pieces import PART, encode_lists, pieces, remembered
 from claimflow.llm.tables import own_columns, text_of
 
 
@@ -114,11 +114,18 @@ def token_table(definition: str) -> pa.Array:
 
 
 def _decoded(lists: pa.ListArray, definition: str) -> pa.Array:
-    """The text of each list of ids; broken UTF-8 shows as replacement characters."""
+    """The text of each list of ids; broken UTF-8 shows as replacement characters.
+
+    A part of the batch at a time, so that the worker needs less memory.
+    """
+    return pa.concat_arrays([_decoded_part(lists.slice(a, PART), definition) for a in range(0, max(1, len(lists)), PART)])
+
+
+def _decoded_part(lists: pa.ListArray, definition: str) -> pa.Array:
     # The tokens of all texts lie end to end, so a text is a slice of their bytes.
-    tokens = token_table(definition).take(lists.values)
+    tokens = token_table(definition).take(lists.flatten())
     ends = np.frombuffer(tokens.buffers()[1], np.int32)[: len(tokens) + 1]
-    cuts = pa.py_buffer(ends[lists.offsets.to_numpy()].tobytes())
+    cuts = pa.py_buffer(ends[lists.offsets.to_numpy() - lists.offsets[0].as_py()].tobytes())
     texts = pa.Array.from_buffers(pa.binary(), len(lists), [None, cuts, tokens.buffers()[2]])
     try:
         return texts.cast(pa.string())

@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from claimflow.llm.memory import each_batch, give_back
 from claimflow.llm.tables import own_columns, text_of
 
 DIMENSIONS = 1024
@@ -94,6 +95,7 @@ def train_profiles(docs: DataFrame, most_docs: int = TRAINING_DOCS) -> dict[str,
         yield pa.RecordBatch.from_pylist(
             [{"lang": a, "i": b, "x": c} for a, b, c in rows], pa.schema([("lang", pa.string()), ("i", pa.int32()), ("x", pa.float64())])
         )
+        give_back()
 
     parts = sample.mapInArrow(bundled, "lang string, i int, x double").groupBy("lang", "i").agg(F.sum("x").alias("x"))
     profiles: dict[str, np.ndarray] = {}
@@ -110,8 +112,7 @@ def predict(text: Column, profiles: dict[str, list[float]]) -> Column:
     names = [*profiles]
     matrix = np.array([profiles[n] for n in names], np.float32).reshape(len(names), DIMENSIONS)
 
-    @F.arrow_udf("struct<lang:string,score:double>")
-    def closest(texts: pa.Array) -> pa.Array:
+    def found(texts: pa.Array) -> pa.Array:
         langs, scores = [], []
         for text in texts:
             vector = text_vector(text.as_py())
@@ -125,6 +126,10 @@ def predict(text: Column, profiles: dict[str, list[float]]) -> Column:
             scores.append(min(1.0, max(0.0, float(cosines[best]))))
         return pa.StructArray.from_arrays([pa.array(langs, pa.string()), pa.array(scores, pa.float64())], ["lang", "score"])
 
+    @F.arrow_udf("struct<lang:string,score:double>")
+    def closest(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return each_batch(found, batches)
+
     # Otherwise Spark computes it once for a filter on the result and once more for the result.
     return closest.asNondeterministic()(text)
 

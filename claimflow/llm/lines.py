@@ -10,12 +10,14 @@ its own.  When a level is full, its runs are merged into one of the next.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from hashlib import md5
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from claimflow.llm.memory import each_batch
 from claimflow.llm.tables import SPACE, own_columns, stored, text_of
 
 LOWEST_ID = -(1 << 63)
@@ -78,9 +80,9 @@ def drop_shared_lines(docs: DataFrame, least_chars: int = 40, least_docs: int =
     """
 
     @F.arrow_udf(LINES)
-    def keyed(texts: pa.Array) -> pa.Array:
+    def keyed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         kind = pa.list_(pa.struct([("pos", pa.int32()), ("line", pa.binary())]))
-        return pa.array([long_lines(t.as_py(), least_chars) for t in texts], kind)
+        return each_batch(lambda texts: pa.array([long_lines(t.as_py(), least_chars) for t in texts], kind), batches)
 
     text = text_of(docs)
     doc = F.coalesce(docs["doc_id"], F.lit(LOWEST_ID)).alias("doc_id")

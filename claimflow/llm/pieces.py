@@ -6,8 +6,6 @@ of a batch once; Arrow lays out the ids of the whole batch.
 
 from __future__ import annotations
 
-import ctypes
-import gc
 import re
 from array import array
 from collections.abc import Callable, Iterable, Iterator
@@ -18,6 +16,8 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from claimflow.llm.memory import give_back
+
 WHITE = r"\t-\r\x20\x85\xA0\u1680\u2000-\u200A\u2028\u2029\u202F\u205F\u3000"
 #: The split pattern of byte-level BPE, with Unicode's white space written out.
 PIECE = (
@@ -56,18 +56,15 @@ class Remembered:
 def remembered(encode: Callable[[list[str]], list[list[int]]]) -> Iterator[Remembered]:
     """An encoder for the batches of one task.
 
-    Spark keeps the Python worker for the tasks of later stages, so the memory is given back at the end.
+    Memory is given back at the end, and first what loading the vocabulary and earlier tasks left.
     """
+    give_back()
     encoder = Remembered(encode)
     try:
         yield encoder
     finally:
         encoder.known, encoder.older = {}, {}
-        gc.collect()
-        pa.default_memory_pool().release_unused()
-        # The GNU C library otherwise holds on to what numpy freed.
-        if hasattr(ctypes.CDLL(None), "malloc_trim"):
-            ctypes.CDLL(None).malloc_trim(0)
+        give_back()
 
 
 def pieces(text: Column, special: Iterable[str]) -> Column:

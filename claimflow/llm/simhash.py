@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimflow.llm.graph import components
+from claimflow.llm.memory import each_batch
 from claimflow.llm.tables import stored, text_of
 
 WIDTH = 16
@@ -52,8 +53,8 @@ def fingerprint(text: Column, shingle: int) -> Column:
     """Signed 64-bit SimHash of a text."""
 
     @F.arrow_udf("long")
-    def hashed(texts: pa.Array) -> pa.Array:
-        return pa.array([fingerprint_of(t.as_py(), shingle) for t in texts], pa.int64())
+    def hashed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return each_batch(lambda texts: pa.array([fingerprint_of(t.as_py(), shingle) for t in texts], pa.int64()), batches)
 
     return hashed(text)
 
